@@ -43,12 +43,12 @@ def unpack_case_voxels(spark: SparkSession, root: str, out: str | None = None) -
 
 def validation_epoch_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pool validation step counts per run and epoch into pseudo Dice and validation loss; set
-    aside malformed step rows with a reason; write the summary partitioned by run and epoch so
-    a recomputed epoch replaces the earlier result."""
+    aside malformed step rows with a reason; write the summary partitioned by run so a
+    recomputed run replaces its earlier results."""
     out = out or new_output_path(spark, "validation_summary")
     vs = read_table(spark, root, "val_steps")
     summary = validation.validation_epoch_summary(vs)
-    sinks.write_partitions(summary, f"{out}/summary", ["run_id", "epoch"])
+    sinks.write_partitions(summary, f"{out}/summary", ["run_id"])
     sinks.write_table(validation.malformed_steps(vs), f"{out}/set_aside")
     cols = summary.columns
     return spark.read.schema(summary.schema).parquet(f"{out}/summary").select(*cols)
