@@ -79,3 +79,8 @@ def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     out = per_run.join(totals, "dataset_id", "left").fillna(0, ["dataset_cases"])
     return out.select("run_id", "dataset_id", "predicted", "unusable", "dataset_cases",
                       F.try_divide(F.col("predicted"), F.col("dataset_cases")).alias("coverage"))
+
+
+def quarantined_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid case deliveries, once per case, with the first failed check."""
+    return cs.quarantined_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"))

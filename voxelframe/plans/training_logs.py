@@ -95,3 +95,9 @@ def approx_step_loss_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_workers(spark: SparkSession, root: str) -> DataFrame:
     return steps.active_workers_per_day(read_table(spark, root, "step_log"))
+
+
+def validation_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled tp, fp, fn per run, epoch and class (long form) for per-class dashboards."""
+    vs = read_table(spark, root, "val_steps")
+    return validation.pooled_class_counts(validation.counted_steps(vs))
