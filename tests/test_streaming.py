@@ -1,6 +1,8 @@
 """Streaming equals batch when the input arrives split into files, in any order, with a restart
 between batches and redelivered rows."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -16,14 +18,15 @@ def _split(spark, root, name, folder, parts=3):
     t = pq.read_table(f"{root}/{name}.parquet")
     rev = t.take(pa.array(list(range(t.num_rows - 1, -1, -1))))
     chunks = [rev.take(pa.array(list(range(i, rev.num_rows, parts)))) for i in range(parts)]
+    os.makedirs(f"{folder}/in", exist_ok=True)
     for i, c in enumerate(chunks + chunks[:1]):
-        pq.write_table(c, f"{folder}/{name}-{i}.parquet")
+        pq.write_table(c, f"{folder}/in/{name}-{i}.parquet")
 
 
 def _run_with_restarts(spark, folder, name, build, out, mode="update"):
     # one file per trigger, stopping and restarting the query after the first trigger
     for _ in range(2):
-        stream = build(read_stream(spark, folder, name, max_files_per_trigger=1))
+        stream = build(read_stream(spark, f"{folder}/in", name, max_files_per_trigger=1))
         changelog.run_to_end(stream, f"{out}/log", f"{out}/checkpoint", mode)
 
 
