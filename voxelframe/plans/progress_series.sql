@@ -9,7 +9,7 @@ p AS (
   FROM m GROUP BY ALL
 ),
 l AS (
-  SELECT *, list(mean_fg_dice) FILTER (WHERE mean_fg_dice IS NOT NULL AND NOT isnan(mean_fg_dice))
+  SELECT *, list(mean_fg_dice) FILTER (WHERE mean_fg_dice IS NOT NULL AND NOT (NOT isfinite(mean_fg_dice) AND NOT isinf(mean_fg_dice)))
               OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seen
   FROM p
 ),
