@@ -45,8 +45,3 @@ def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None =
     g = r.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return g.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
