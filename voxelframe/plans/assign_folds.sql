@@ -6,7 +6,7 @@ WITH f AS (
   SELECT CAST(substr(folder, 8, 3) AS INTEGER) AS dataset_id, folder,
          len(json_keys(content -> '$.channel_names')) AS n_channels, content -> '$.labels' AS labels
   FROM f WHERE regexp_matches(folder, '^Dataset[0-9]{3}_.+$') AND file = 'dataset.json' AND json_valid(content)
-    AND json_type(content, '$.channel_names') = 'OBJECT' AND json_type(content, '$.labels') = 'OBJECT'
+    AND CASE WHEN json_valid(content) THEN json_type(content, '$.channel_names') END = 'OBJECT' AND CASE WHEN json_valid(content) THEN json_type(content, '$.labels') END = 'OBJECT'
 ), lab AS (
   SELECT dataset_id, folder, n_channels,
          list_distinct(flatten(list_transform(json_keys(labels), lambda k:

@@ -5,7 +5,7 @@ WITH f AS (
 ), d AS (
   SELECT CAST(substr(folder, 8, 3) AS INTEGER) AS dataset_id, content -> '$.labels' AS labels
   FROM f WHERE regexp_matches(folder, '^Dataset[0-9]{3}_.+$') AND file = 'dataset.json' AND json_valid(content)
-    AND json_type(content, '$.channel_names') = 'OBJECT' AND json_type(content, '$.labels') = 'OBJECT'
+    AND CASE WHEN json_valid(content) THEN json_type(content, '$.channel_names') END = 'OBJECT' AND CASE WHEN json_valid(content) THEN json_type(content, '$.labels') END = 'OBJECT'
 ), e AS (
   SELECT dataset_id, k.key AS name, k.i AS pos, labels -> ('$."' || k.key || '"') AS v
   FROM d, unnest(json_keys(labels)) WITH ORDINALITY AS k(key, i)

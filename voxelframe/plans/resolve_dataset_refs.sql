@@ -5,8 +5,8 @@ WITH f AS (
 ), cat AS (
   SELECT folder AS dataset_name, CAST(substr(folder, 8, 3) AS INTEGER) AS dataset_id
   FROM f WHERE regexp_matches(folder, '^Dataset[0-9]{3}_.+$') AND file = 'dataset.json' AND json_valid(content)
-    AND json_type(content) = 'OBJECT' AND json_type(content, '$.channel_names') = 'OBJECT'
-    AND json_type(content, '$.labels') = 'OBJECT'
+    AND CASE WHEN json_valid(content) THEN json_type(content) END = 'OBJECT' AND CASE WHEN json_valid(content) THEN json_type(content, '$.channel_names') END = 'OBJECT'
+    AND CASE WHEN json_valid(content) THEN json_type(content, '$.labels') END = 'OBJECT'
 ), ids AS (SELECT dataset_id, min(dataset_name) AS dataset_name FROM cat GROUP BY dataset_id),
 r AS (
   SELECT run_id, dataset_ref,
