@@ -168,7 +168,7 @@ def segmentation_loss(scored_probs: DataFrame, eps: float = 1e-12) -> DataFrame:
 
     Per case the sums are array folds (no voxel explode); only (run, label) partial sums move."""
     k_fg = F.size(F.filter("declared", lambda l: l != 0))
-    s = scored_probs.where(F.col("probs").isNotNull() & F.col("usable")).withColumn("K", k_fg)
+    s = scored_probs.where(F.col("probs").isNotNull()).withColumn("K", k_fg)
     s = s.where(F.size("probs") == (F.col("K") + 1) * F.col("n_voxels"))
     n = F.col("n_voxels").cast("int")
     idx = F.sequence(F.lit(0), n - 1)
