@@ -68,8 +68,7 @@ def augment_patches(spark: SparkSession, root: str, epochs=(0,), steps: int = 25
     draws = sample_batches(spark, root, epochs, steps, batch_size, seed)
     rp = _fold_plans(spark, root).where(F.col("patch_size").isNotNull()).select("run_id", "patch_size")
     cases = _valid_cases(spark, root, ("shape", "seg", "image"), True)
-    patches = sampling.extract_patches(draws, rp, cases, seed, with_arrays=True)
-    return sampling.augment_patches(patches, seed)
+    return sampling.augment_patches(draws, rp, cases, seed)
 
 
 def _model_dataset(spark, root) -> DataFrame:

@@ -66,9 +66,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast ``df`` only when its row count is within ``max_rows``.
 
-    The side is counted first; beyond the bound the plain DataFrame is returned and the
+    The side is counted first (at most ``max_rows + 1`` rows are read, so a large side costs
+    little to reject); beyond the bound the plain DataFrame is returned and the
     planner falls back to a shuffle join (adaptive execution may still pick a broadcast
     from runtime statistics).
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
