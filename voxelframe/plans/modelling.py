@@ -169,10 +169,11 @@ def cross_validation_training(spark: SparkSession, root: str, epochs: int = 2, s
     jobs = jobs.withColumn("run_id", F.xxhash64("dataset_id", "configuration", "fold_no")).withColumn(
         "fold", F.col("fold_no").cast("string"))
     hist, _ = _train(spark, root, jobs, _zeros(jobs), epochs, steps_per_epoch)
-    h = hist.join(jobs.select("run_id", "dataset_id", "configuration", "fold_no"), "run_id")
-    g = h.groupBy("dataset_id", "configuration", "fold_no").agg(
-        F.max("mean_fg_dice").alias("best_dice"), F.max_by("mean_fg_dice", "epoch").alias("final_dice"))
-    return g.select("dataset_id", "configuration", F.col("fold_no").alias("fold"), "best_dice", "final_dice")
+    g = hist.groupBy("run_id").agg(F.max("mean_fg_dice").alias("best_dice"),
+                                   F.max_by("mean_fg_dice", "epoch").alias("final_dice"))
+    # every requested fold keeps a row; a fold whose split leaves no training case has no Dice
+    out = jobs.select("run_id", "dataset_id", "configuration", "fold_no").join(g, "run_id", "left")
+    return out.select("dataset_id", "configuration", F.col("fold_no").alias("fold"), "best_dice", "final_dice")
 
 
 def final_case_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
