@@ -70,3 +70,48 @@ def test_refit_starts_at_the_saved_loss_and_descends(spark, data_dir, scratch):
     assert (last <= first + 1e-9).mean() > 0.8
     saved = spark.read.parquet(scratch)
     assert saved.select("run_id", "tag").distinct().count() == len(first)
+
+
+def test_refit_matches_numpy_adamw(spark, data_dir, scratch):
+    """Five full-batch AdamW steps replayed in NumPy for every saved model of one run."""
+    from voxelframe.plans import modelling as M
+    root = str(data_dir / "sf0.001")
+    losses = M.full_batch_refit(spark, root, n_steps=5, out=scratch).toPandas()
+    md = {r.run_id: r for r in M._model_dataset(spark, root).collect()}
+    cases = M._valid_cases(spark, root, ("image", "seg"), True).collect()
+    state = read_table(spark, root, "model_state").dropDuplicates(["run_id", "tag", "param_id"]).toPandas()
+    checked = 0
+    for (run, tag), g in state.groupby(["run_id", "tag"]):
+        if run not in md or (run, tag) not in set(zip(losses.run_id, losses.tag)):
+            continue
+        c, k, ds = md[run].C, md[run].K, md[run].dataset_id
+        g = g.sort_values("param_id")
+        w, m, v, t = (g[col].to_numpy(dtype=float) for col in ("weight", "m", "v", "step"))
+        t = float(t[0])
+        xs, ys = [], []
+        for cs in cases:
+            if cs.dataset_id != ds:
+                continue
+            x = np.asarray(cs.image, dtype=float).reshape(c, -1)
+            ok = ~np.isnan(x).any(axis=0)
+            xs.append(x[:, ok])
+            ys.append(np.asarray(cs.seg)[ok])
+        x, y = np.concatenate(xs, axis=1), np.concatenate(ys)
+        feats = np.vstack([np.ones((1, y.size)), x])
+        got = losses[(losses.run_id == run) & (losses.tag == tag)].set_index("iteration")["loss"]
+        for it in range(6):
+            z = w.reshape(k + 1, c + 1) @ feats
+            p = np.exp(z - z.max(axis=0))
+            p /= p.sum(axis=0)
+            assert abs(got[it] - (-np.log(p[y, np.arange(y.size)]).mean())) < 1e-9
+            err = p.copy()
+            err[y, np.arange(y.size)] -= 1
+            grad = (err @ feats.T).ravel() / y.size
+            grad = grad * 0.3 / max(np.linalg.norm(grad), 0.3)
+            m = 0.9 * m + 0.1 * grad
+            v = 0.999 * v + 0.001 * grad * grad
+            lr = 2e-4 * min(t / 100, 1)
+            t += 1
+            w = w - lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+        checked += 1
+    assert checked > 0
