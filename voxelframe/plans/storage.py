@@ -36,8 +36,9 @@ def ingest_cases(spark: SparkSession, root: str, out: str | None = None) -> Data
 def unpack_case_voxels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode every valid case once into a voxel table written so a case is read whole."""
     out = out or new_output_path(spark, "case_voxels")
-    v = cs.valid_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"), ("image", "seg"))
-    sinks.write_voxels(cs.case_voxels(v), out)
+    v = cs.valid_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"), ("image", "seg"),
+                       dedup=False)
+    sinks.write_voxels(cs.case_voxels(sinks.bucket_cases(v)), out)
     return sinks.read_voxels(spark, out)
 
 

@@ -60,19 +60,22 @@ def ingest_cases(cases: DataFrame, dataset_files: DataFrame) -> DataFrame:
     return out.dropDuplicates(["case_id"])
 
 
-def valid_cases(cases: DataFrame, dataset_files: DataFrame, columns=("seg",), labelled: bool = False) -> DataFrame:
+def valid_cases(cases: DataFrame, dataset_files: DataFrame, columns=("seg",), labelled: bool = False,
+                dedup: bool = True) -> DataFrame:
     """One row per valid case with the dimensions and the requested array columns.
 
     Always present: case_id, dataset_id, channels, z, y, x, n_voxels and ``classes`` (the
     dataset's foreground classes). Projection happens before de-duplication, so only the
-    requested arrays move through the shuffle."""
+    requested arrays move through the shuffle. With ``dedup=False`` repeated deliveries are
+    left in, for a caller that de-duplicates inside its own shuffle."""
     v = with_validation(cases, dataset_files).where(F.col("reason").isNull())
     if labelled:
         v = v.where(F.col("seg").isNotNull())
     c, z, y, x = _dims()
     cols = ["case_id", "dataset_id", c.alias("channels"), z.alias("z"), y.alias("y"), x.alias("x"), "n_voxels",
             F.col("_classes").alias("classes"), F.col("_declared").alias("declared")] + list(columns)
-    return v.select(*cols).dropDuplicates(["case_id"])
+    out = v.select(*cols)
+    return out.dropDuplicates(["case_id"]) if dedup else out
 
 
 def case_voxels(valid: DataFrame, with_intensities: bool = True) -> DataFrame:
@@ -86,4 +89,6 @@ def case_voxels(valid: DataFrame, with_intensities: bool = True) -> DataFrame:
         cols.append(F.transform(F.sequence(F.lit(0), F.col("channels") - 1),
                                 lambda ch: F.get("image", ch * n + F.col("v")).cast("double")).alias("intensities"))
     cols.append(F.get("seg", F.col("v")).alias("label") if "seg" in valid.columns else F.lit(None).cast("int").alias("label"))
+    if "case_bucket" in valid.columns:
+        cols.append("case_bucket")
     return v.select(*cols)
