@@ -1,4 +1,5 @@
-"""Idempotent sinks, the per-voxel model against NumPy, and sampling properties."""
+"""Idempotent sinks, the per-voxel model against NumPy, and sampling properties. Rows built
+inside a test (cases, weights, optimizer state, runs) are made up for the test."""
 
 import numpy as np
 from pyspark.sql import functions as F

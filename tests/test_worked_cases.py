@@ -1,5 +1,6 @@
 """Hand-worked cases: pooling before dividing, 0/0, smoothing and ties, checkpoint choice, the
-last-epoch rule and scalar helpers."""
+last-epoch rule and scalar helpers. The step, metric, run and checkpoint rows in these tests are
+made up for the tests."""
 
 import math
 
