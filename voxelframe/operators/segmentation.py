@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelframe.operators.validation import dice
-from voxelframe.session import bounded_broadcast
+from voxelframe.session import bounded_broadcast, cut_lineage
 
 
 def current_predictions(predictions: DataFrame, with_probs: bool = False) -> DataFrame:
@@ -76,7 +76,8 @@ def case_dice(scored: DataFrame, class_sets: DataFrame) -> DataFrame:
 def evaluate_case_predictions(scored: DataFrame, class_sets: DataFrame) -> DataFrame:
     """Case rows, per-class means over cases (case_id NULL) and the overall mean (both NULL).
     Cases are not pooled: each case's Dice weighs the same."""
-    cd = case_dice(scored, class_sets)
+    # the per-case Dice table is small; checkpoint it so its three uses share one computation
+    cd = cut_lineage(case_dice(scored, class_sets))
     case_rows = cd.select("run_id", "case_id", "class_id", "dice",
                           F.when(F.col("dice").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_cases"))
     cls = cd.groupBy("run_id", "class_id").agg(F.avg("dice").alias("dice"), F.count("dice").alias("n_cases"))

@@ -36,11 +36,11 @@ def epoch_losses(step_log: DataFrame) -> DataFrame:
 def epoch_durations(step_log: DataFrame) -> DataFrame:
     """Wall time per run and epoch, and per run (epoch NULL), from first and last counted ts."""
     s = latest_steps(step_log)
-    per_epoch = s.groupBy("run_id", "epoch").agg(F.min("ts").alias("started"), F.max("ts").alias("ended"))
-    per_run = per_epoch.groupBy("run_id").agg(F.min("started").alias("started"), F.max("ended").alias("ended"))
-    both = per_epoch.unionByName(per_run.withColumn("epoch", F.lit(None).cast("int")))
-    return both.select("run_id", "epoch", "started", "ended",
-                       round_half_even(seconds_between("started", "ended"), 2).alias("seconds"))
+    # one pass: rollup gives (run, epoch) and (run) rows; the grand total is dropped
+    r = s.rollup("run_id", "epoch").agg(F.min("ts").alias("started"), F.max("ts").alias("ended"),
+                                        F.grouping_id().alias("_level"))
+    return r.where(F.col("_level") < 3).select(
+        "run_id", "epoch", "started", "ended", round_half_even(seconds_between("started", "ended"), 2).alias("seconds"))
 
 
 def _rank_spans(step_log: DataFrame, phase: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voxelframe.operators import segmentation as seg
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog
+from voxelframe.session import cut_lineage
 from voxelframe.sources.tables import read_table
 
 
@@ -70,7 +71,9 @@ def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "dataset_files")
     res = catalog.resolve_dataset_refs(runs, files).where("valid").select("run_id", "dataset_id")
     cur = seg.current_predictions(read_table(spark, root, "predictions")).select("run_id", "case_id", F.size("pred").alias("len"))
-    v = _valid(spark, root, (), labelled=True).select("case_id", F.col("dataset_id").alias("case_dataset"), "n_voxels")
+    # the valid-case list is small and used twice; checkpoint it so the cases are scanned once
+    v = cut_lineage(_valid(spark, root, (), labelled=True).select(
+        "case_id", F.col("dataset_id").alias("case_dataset"), "n_voxels"))
     j = cur.join(res, "run_id").join(v, "case_id", "left")
     ok = (F.col("case_dataset") == F.col("dataset_id")) & (F.col("len") == F.col("n_voxels"))
     per_run = j.groupBy("run_id", "dataset_id").agg(F.count(F.when(ok, 1)).alias("predicted"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voxelframe.operators import model, sampling
 from voxelframe.operators import segmentation as seg
-from voxelframe.session import new_output_path
+from voxelframe.session import cut_lineage, new_output_path
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog, sinks
 from voxelframe.sources.tables import read_table
@@ -45,8 +45,10 @@ def assign_folds(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def _train_pairs(spark, root) -> DataFrame:
+    """(run, training case) pairs, checkpointed: the index over them reads them several times and
+    each recomputation would rescan and revalidate the cases."""
     folds = sampling.assign_folds(_fold_plans(spark, root), _valid_cases(spark, root, (), True))
-    return folds.where(F.col("split") == "train").select("run_id", "case_id")
+    return cut_lineage(folds.where(F.col("split") == "train").select("run_id", "case_id"))
 
 
 def sample_batches(spark: SparkSession, root: str, epochs=(0,), steps: int = 250, batch_size: int = 4,
