@@ -106,9 +106,9 @@ def predict_with_checkpoint(spark: SparkSession, root: str, tag: str = "checkpoi
     return model.predict(ms, _model_dataset(spark, root), _valid_cases(spark, root, ("image",), False))
 
 
-def _tiled_cases(spark, root) -> DataFrame:
+def _tiled_cases(spark, root, cases: DataFrame | None = None) -> DataFrame:
     p = _run_plans(spark, root).where(F.size("problems") == 0).select("run_id", "dataset_id", "patch_size")
-    c = _valid_cases(spark, root, (), False).select("case_id", "dataset_id", "z", "y", "x")
+    c = (cases if cases is not None else _valid_cases(spark, root, (), False)).select("case_id", "dataset_id", "z", "y", "x")
     return c.join(p, "dataset_id")
 
 
@@ -117,9 +117,11 @@ def sliding_window_tiles(spark: SparkSession, root: str, step_fraction: float =
 
 
 def stitch_tiles(spark: SparkSession, root: str, tag: str = "checkpoint_final") -> DataFrame:
-    tiles = model.sliding_window_tiles(_tiled_cases(spark, root))
+    # tiles and stitching use the same valid-case frame, so its de-duplication shuffle is shared
+    cases = _valid_cases(spark, root, ("image",), False)
+    tiles = model.sliding_window_tiles(_tiled_cases(spark, root, cases))
     ms = model.model_vectors(read_table(spark, root, "model_state").where(F.col("tag") == tag))
-    return model.stitch_tiles(tiles, ms, _model_dataset(spark, root), _valid_cases(spark, root, ("image",), False))
+    return model.stitch_tiles(tiles, ms, _model_dataset(spark, root), cases)
 
 
 def _training_rows(spark, root, plans: DataFrame, split: str) -> DataFrame:
