@@ -65,8 +65,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
     model = sentencepiece_codec.read_model()
     docs = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.select("doc_id", "text", sentencepiece_codec.encoded(F.col("text"), model).alias("x"))
-    return found.select("doc_id", "x.ids", F.size("x.ids").alias("n_ids"), "x.differing", (sentencepiece_codec.decoded(F.col("x.ids"), model) == F.col("text")).alias("restored"))
+    found = docs.select("doc_id", "text", sentencepiece_codec.encoded(F.col("text"), model).alias("ids"))
+    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), (sentencepiece_codec.decoded(F.col("ids"), model) == F.col("text")).alias("restored"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

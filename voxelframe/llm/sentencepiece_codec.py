@@ -16,15 +16,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from voxelframe.llm.parts import PartEncoder, gather
+
 BLANK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-_MOST_PARTS = 300_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -106,40 +108,36 @@ def spans_blanks(model: dict) -> bool:
 
 
 class Codec:
-    """Encodes texts part by part and remembers the parts, within a bound."""
+    """Encodes texts part by part in threads, and checks each part against the SentencePiece library."""
 
     def __init__(self, model: bytes):
         m = parse_model(model)
         self.tokenizer, self.library = build_tokenizer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
         self.cut = m["dummy_prefix"] and not (m["squeeze"] or m["charsmap"] or spans_blanks(m) or any(k == USER_DEFINED for _, _, k in m["pieces"]))
-        self.parts: dict[str, tuple[bytes, bool]] = {}
-
-    def _parts(self, text: str) -> list[str]:
+        self.parts, self.differing = PartEncoder(self._ids), 0
+        written = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(BLANK, " ").encode() for p, _, kind in m["pieces"]]
+        self.bytes, self.sizes = np.frombuffer(b"".join(written), np.uint8), np.array([len(w) for w in written])
+        self.prefix = int(m["dummy_prefix"])
+
+    def _ids(self, parts: list[str]) -> list[list[int]]:
+        """The ids by both libraries; SentencePiece's count where they differ."""
+        same = self.library.encode(parts, num_threads=1)
+        self.differing += sum(e.ids != s for e, s in zip(self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), same))
+        return same
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
         """Parts whose ids together are the text's; each stands for itself with one blank before it."""
-        if not self.cut or not text or text[-1] == " ":
-            return [text]
-        if text[0] != " " and "  " not in text:
-            return text.split(" ")
-        return [p[1:] for p in re.findall(" +[^ ]+", f" {text}")]
-
-    def _learn(self, parts: list[str]) -> None:
-        for part, got, same in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), self.library.encode(parts, num_threads=1)):
-            self.parts[part] = np.array(same, "<i4").tobytes(), got.ids == same
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, int]]:
-        """Each text's ids as little-endian 32-bit integers, and how many of its parts the two libraries
-        encode differently; SentencePiece's ids count then."""
-        cut = [self._parts(t) for t in texts]
-        if new := set().union(*cut) - self.parts.keys():
-            if len(self.parts) > _MOST_PARTS:
-                self.parts.clear()
-                new = set().union(*cut)
-            self._learn(list(new))
-        out = []
-        for parts in cut:
-            found = [self.parts[p] for p in parts]
-            out.append((b"".join(ids for ids, _ in found), sum(not same for _, same in found)))
-        return out
+        if self.cut and not pc.any(pc.match_substring_regex(texts, "^ |  | $")).as_py():
+            return pc.split_pattern(texts, " ")
+        return pa.array([[p[1:] for p in re.findall(" +[^ ]+", f" {t}")] if self.cut and t[-1:] != " " else [t] for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's ids end, and the ids of all of them."""
+        return self.parts(texts, self._cut)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
+        return gather(self.bytes, self.sizes, ids)[1].tobytes().decode("utf-8", "replace")[self.prefix:]
 
 
 @lru_cache(maxsize=2)
@@ -156,29 +154,22 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def encoded(text: Column, model: bytes, threads: int = 1) -> Column:
-    """A struct of the text's piece ids and the number of parts that the two libraries encode differently.
-
-    SentencePiece's ids are returned for those parts. Null and empty texts have no ids.
-    """
-    @F.arrow_udf("ids array<int>, differing int")
+    """The piece ids of a text column. Null and empty texts have none."""
+    @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        found = codec(model, threads).encode([t or "" for t in texts.to_pylist()])
-        ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)], dtype=np.int32)
-        flat = pa.array(np.frombuffer(b"".join(ids for ids, _ in found), "<i4"))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), flat), pa.array([d for _, d in found], pa.int32())], names=["ids", "differing"])
+        ends, ids = codec(model, threads).encode(pc.fill_null(texts, ""))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids.view("<i4")))
     return of(text)
 
 
-def decoded(ids: Column, model: bytes, threads: int = 1) -> Column:
+def decoded(ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; null for null."""
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        rows = lists.to_pylist()
-        texts = iter(codec(model, threads).tokenizer.decode_batch([r for r in rows if r is not None], skip_special_tokens=False))
-        return pa.array([None if r is None else next(texts) for r in rows], pa.string())
+        return pa.array((codec(model).decode(r.values.to_numpy()) if r.is_valid else None for r in lists), pa.string())
     return of(ids)
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", threads: int = 1) -> DataFrame:
-    """(id, ids, differing) for each row of ``docs``; repeated rows are encoded each, other columns are not read."""
-    return docs.select(F.col(id_col), encoded(F.col(text_col), model, threads).alias("x")).select(id_col, "x.*")
+    """(id, ids) for each row of ``docs``; repeated rows are encoded each, other columns are not read."""
+    return docs.select(F.col(id_col), encoded(F.col(text_col), model, threads).alias("ids"))

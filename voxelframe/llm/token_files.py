@@ -15,26 +15,30 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from voxelframe.llm.parts import PartEncoder
 from voxelframe.llm.tables import measured
 
 SCALE_BITS = 20
-LANES = 1024
-BLOCK_IDS = 1 << 18
+LANES = 2048
+_MARKS = ".,;:!?*#$%&|"
+BLOCK_IDS = 1 << 19
 SEGMENT_IDS = 1 << 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SCALE = np.uint64(SCALE_BITS)
-_MOST_WORDS = 500_000
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their frequencies, at least 1 each, scaled to sum to 2^SCALE_BITS."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    """The distinct ids, which are numbers of a vocabulary, and their frequencies, at least 1 each, scaled to sum to 2^SCALE_BITS."""
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     scaled = np.maximum(1, counts * ((1 << SCALE_BITS) - len(symbols)) // counts.sum()).astype(np.int64)
     scaled[np.argmax(counts)] += (1 << SCALE_BITS) - scaled.sum()
     return symbols.astype(np.uint32), scaled.astype(np.uint32)
@@ -81,7 +85,9 @@ def encode_segment(ids: np.ndarray) -> dict:
     if not len(ids):
         return {"symbols": b"", "frequencies": b"", "blocks": []}
     symbols, scaled = frequencies(ids)
-    places, blocks = np.searchsorted(symbols, ids), []
+    places, blocks = np.zeros(int(symbols[-1]) + 1, np.int64), []
+    places[symbols] = np.arange(len(symbols))
+    places = places[ids]
     for i in range(0, len(ids), BLOCK_IDS):
         states, words = encode_block(places[i:i + BLOCK_IDS], scaled)
         part = ids[i:i + BLOCK_IDS].astype("<u4")
@@ -101,51 +107,46 @@ def decode_segment(segment: dict, only: int | None = None) -> np.ndarray:
     return np.concatenate(out)
 
 
-class WordTokenizer:
-    """Encodes texts word by word, remembering words within a bound, if the tokenizer lower-cases and drops
-    white space; else text by text."""
+class TextEncoder:
+    """Ids of UTF-8 texts: word by word if the tokenizer lower-cases and drops white space, else text by text."""
 
     def __init__(self, vocabulary: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.words = Tokenizer.from_buffer(vocabulary), {}
-        self.stop = self._ids("\x01")
-        self.by_word = self._ids(" A, b\nC") == [i for w in ("a,", "b", "c") for i in self._ids(w)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Many words are encoded as one text, with a character that none of them has between them."""
-        plain = [w for w in words if b"\x01" not in w] if len(self.stop) == 1 else []
-        for i in range(0, len(plain), 4096):
-            part = plain[i:i + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([" \x01 ".join(w.decode() for w in part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == self.stop[0])
-            if len(ends) != len(part) - 1:
-                plain = plain[:i]
-                break
-            self.words.update(zip(part, (ids[a:b].tobytes() for a, b in zip([0, *(ends + 1)], [*ends, len(ids)]))))
-        for w in set(words) - set(plain):
-            self.words[w] = np.array(self._ids(w.decode()), "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
-        cut = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if new := set().union(*cut) - self.words.keys():
-            if len(self.words) > _MOST_WORDS:
-                self.words.clear()
-                new = set().union(*cut)
-            self._learn(list(new))
-        of = self.words.__getitem__
-        return [b"".join(map(of, words)) for words in cut]
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.parts = PartEncoder(self._word_ids)
+        whole, *words = self._ids([" A, b\nC", "a,", "b", "c"])
+        self.by_word = whole == sum(words, [])
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """Words of letters, with marks after them or not, are encoded as one text: each run of either ends
+        with a token that says so. Other words, and all if the ends don't add up, are encoded one by one."""
+        runs = [w.isalpha() or 2 * w.rstrip(_MARKS).isalpha() for w in words]
+        plain = [w for w, n in zip(words, runs) if n]
+        ids = self._ids([" ".join(plain)])[0]
+        last = np.flatnonzero(self.is_end[ids])
+        if len(last) != sum(runs):
+            return self._ids(words)
+        ends = [0, *(last[np.cumsum([n for n in runs if n]) - 1] + 1).tolist()] if plain else [0]
+        joined, single = (ids[a:b] for a, b in zip(ends, ends[1:])), iter(self._ids([w for w, n in zip(words, runs) if not n]))
+        return [next(joined if n else single) for n in runs]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's ids end, and the ids of all of them. Text like a special token keeps its case."""
+        if self.by_word:
+            return self.parts(texts, lambda t: pc.ascii_split_whitespace(pc.if_else(pc.match_substring(t, "<|"), t, pc.ascii_lower(t))))
+        found = self._ids(texts.to_pylist())
+        return np.cumsum([len(f) for f in found]), np.concatenate([np.zeros(0, "<u4"), *(np.array(f, "<u4") for f in found)])
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(vocabulary: bytes) -> WordTokenizer:
-    return WordTokenizer(vocabulary)
+def _encoder(vocabulary: bytes) -> TextEncoder:
+    return TextEncoder(vocabulary)
 
 
 def read_vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> bytes:
@@ -160,27 +161,27 @@ _SEGMENT = pa.struct([("n_ids", pa.int32()), ("states", pa.binary()), ("words",
 def _segments(vocabulary: bytes, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, before = TaskContext.get().partitionId(), 0, 0
-        end, ids, coded, held = np.array([end_id], "<u4").tobytes(), [], [], 0
+        end, ids, coded, held = np.uint32(end_id), [], [], 0
 
         def segment() -> pa.RecordBatch:
-            flat = np.frombuffer(b"".join(coded), "<u4")
+            flat = np.concatenate(coded)
             found = encode_segment(flat)
             columns = {"part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "before": pa.array([before], pa.int64()),
                        "n_ids": pa.array([len(flat)], pa.int64()), "docs": pa.array([[x.as_py() for x in ids]], pa.list_(kind)),
-                       "lengths": pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int32())),
+                       "lengths": pa.array([[len(c) for c in coded]], pa.list_(pa.int32())),
                        "symbols": pa.array([found["symbols"]], pa.binary()), "frequencies": pa.array([found["frequencies"]], pa.binary()),
                        "blocks": pa.array([found["blocks"]], pa.list_(_SEGMENT))}
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             kind = batch.column(0).type
-            for i in range(0, batch.num_rows, 1000):
-                rows = batch.slice(i, 1000)
-                texts = [t or b"" for t in rows.column(1).cast(pa.large_binary()).to_pylist()]
-                for doc, code in zip(rows.column(0), _tokenizer(vocabulary).encode(texts)):
+            for i in range(0, batch.num_rows, 2000):
+                rows = batch.slice(i, 2000)
+                ends, flat = _encoder(vocabulary)(pc.fill_null(rows.column(1), ""))
+                for doc, a, b in zip(rows.column(0), [0, *ends], ends):
                     ids.append(doc)
-                    coded.append(code + end)
-                    held += len(coded[-1]) // 4
+                    coded.append(np.append(flat[a:b], end))
+                    held += len(coded[-1])
                     if held >= SEGMENT_IDS:
                         yield segment()
                         number, before, ids, coded, held = number + 1, before + held, [], [], 0
@@ -197,7 +198,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, id_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartitionByRange(tasks, "id").sortWithinPartitions("id", "text").mapInArrow(
         _segments(vocabulary, end_id), f"part int, number int, before long, n_ids long, docs array<{kind}>, lengths array<int>, symbols binary, "
         "frequencies binary, blocks array<struct<n_ids:int,states:binary,words:binary,crc32:long>>").write.parquet(path)
 
