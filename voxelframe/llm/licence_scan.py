@@ -50,7 +50,7 @@ def anchor_words(pairs: list[str], least: float) -> set[str]:
     """
     spare, chosen = len(pairs) - len(pairs) * least / (2 - least), set()
     for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
-        if sum(bool(chosen & {*p.split()}) for p in pairs) > spare:
+        if sum(bool(chosen & {*p.split()}) for p in pairs) > spare + 1e-9:
             break
         chosen.add(word)
     return chosen
