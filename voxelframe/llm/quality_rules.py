@@ -124,9 +124,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def score(docs: DataFrame, model: RuleModel, text_col: str = "text", into: str = "score") -> DataFrame:
-    """``docs`` with the column ``into``: the probability that each whole text is good. Null and empty texts get a score too."""
+    """``docs`` with the column ``into``, new or replaced: the probability that each whole text is good.
+
+    Null and empty texts get a score too.
+    """
     packed = docs.select(F.struct("*").alias("row"), statistics(F.col(text_col)).alias("stats"))
-    return packed.select("row", model.score("stats").alias("score")).select("row.*", F.col("score").alias(into))
+    scored = packed.select("row", model.score("stats").alias("score"))
+    return scored.select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() != into.lower()), F.col("score").alias(into))
 
 
 def keep(docs: DataFrame, model: RuleModel, least: float, text_col: str = "text") -> DataFrame:
