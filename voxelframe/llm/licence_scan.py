@@ -37,6 +37,10 @@ TEMPLATES = [
 ]
 
 
+#: Words so frequent in any text that they would rule nothing out.
+_FREQUENT = {"a", "an", "and", "any", "as", "at", "by", "for", "in", "is", "it", "not", "of", "on", "or", "that", "the", "this", "to", "was", "with", "you"}
+
+
 def bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
@@ -46,10 +50,11 @@ def anchor_words(pairs: list[str], least: float) -> set[str]:
     """Words of which every passage that reaches ``least`` has one.
 
     Such a passage lacks at most n - n * least / (2 - least) of the template's n bigrams, so words that
-    take part in more than that many can't all be missing. The longest, which are rare, come first.
+    take part in more than that many can't all be missing. The longest, which are rare, come first and
+    frequent words last.
     """
     spare, chosen = len(pairs) - len(pairs) * least / (2 - least), set()
-    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
+    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (w in _FREQUENT, -len(w), w)):
         if sum(bool(chosen & {*p.split()}) for p in pairs) > spare + 1e-9:
             break
         chosen.add(word)
@@ -58,18 +63,21 @@ def anchor_words(pairs: list[str], least: float) -> set[str]:
 
 def _normal(text: Column) -> Column:
     """Lower-case words of letters and digits with single blanks; line ends stay."""
-    return F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\n]++", " "), r" ?\n ?", "\n")
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " "), r" ?\n ?", "\n")
 
 
 def _best(passage: Column, table: Column, least: float) -> Column:
     """The licence with the largest Dice coefficient among templates of a possible size."""
-    words = F.split(F.trim(passage), " ")
-    pairs = F.when(F.size(words) > 1, F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.get(words, i - 1), F.get(words, i))))
-    n = F.size(words) - 1
-    possible = F.filter(table, lambda t: (2 * F.least(n, F.size(t["bigrams"])) >= least * (n + F.size(t["bigrams"]))) & (n > 0))
-    return F.array_max(F.transform(possible, lambda t: F.struct(
-        (2 * F.least(F.size(F.filter(pairs, lambda b: F.array_contains(t["bigrams"], b))), F.size(t["bigrams"])) / (n + F.size(t["bigrams"]))).alias("dice"),
-        t["licence"].alias("licence"), passage.alias("passage"))))
+    words = lambda then: F.get(F.transform(F.array(F.split(F.trim(passage), " ")), then), F.lit(0))  # a one-row transform names a value that is used often
+    pairs = words(lambda w: F.when(F.size(w) > 1, F.transform(F.sequence(F.lit(1), F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i - 1), F.get(w, i)))))
+
+    def of(p: Column) -> Column:
+        possible = F.filter(table, lambda t: 2 * F.least(F.size(p), F.size(t["bigrams"])) >= least * (F.size(p) + F.size(t["bigrams"])))
+        return F.array_max(F.transform(possible, lambda t: F.struct(
+            (2 * F.least(F.size(F.filter(p, lambda b: F.array_contains(t["bigrams"], b))), F.size(t["bigrams"])) / (F.size(p) + F.size(t["bigrams"]))).alias("dice"),
+            t["licence"].alias("licence"), passage.alias("passage"))))
+
+    return F.get(F.transform(F.array(F.coalesce(pairs, F.array().cast("array<string>"))), of), F.lit(0))
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8, id_col: str = "doc_id",
@@ -83,9 +91,10 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: f
     known = [(name, bigrams(t)) for name, t in templates]
     anchors = "|".join(sorted(set().union(*(anchor_words(b, least) for _, b in known))))
     table = F.array(*(F.struct(F.lit(n).alias("licence"), F.array(*map(F.lit, b)).alias("bigrams")) for n, b in known))
-    normal = F.col("normal")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    normal = _normal(text)
     passages = F.array_distinct(F.concat(F.split(normal, "\n"), F.transform(F.split(normal, "\n{2,}"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))))
-    found = F.filter(F.transform(passages, lambda p: _best(p, table, least)), lambda x: x["dice"] >= least)
+    anchored = rf"(?<![a-z])(?:{anchors})"
+    found = F.filter(F.transform(F.filter(passages, lambda p: p.rlike(anchored)), lambda p: _best(p, table, least)), lambda x: x["dice"] >= least)
     none = F.array().cast("array<struct<dice:double,licence:string,passage:string>>")
-    return docs.select(F.col(id_col), _normal(F.col(text_col)).alias("normal")).select(
-        id_col, F.when(normal.rlike(rf"\b(?:{anchors})\b"), found).otherwise(none).alias("notices"))
+    return docs.select(F.col(id_col), F.when(F.lower(text).rlike(anchored), found).otherwise(none).alias("notices"))
