@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["dataset_files", "cases", "runs", "step_log", "val_steps", "epoch_metrics", "checkpoint_log",
+TABLES = ["dataset_files", "cases", "runs", "step_log", "val_steps", "epoch_metrics", "checkpoint_log", "checkpoint_loads",
           "model_state", "predictions"]
 
 

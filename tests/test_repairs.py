@@ -1,0 +1,109 @@
+"""Hand-worked cases for table layouts, damaged input and rewritten partitions. All rows are made up for the tests."""
+
+import math
+from datetime import datetime, timedelta
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from voxelframe.operators import model, segmentation, steps, validation
+from voxelframe.sources import cases, catalog, sinks
+from voxelframe.sources.tables import SCHEMAS, read_stream
+
+T0 = datetime(2026, 1, 1)
+
+
+def test_streams_read_a_file_and_a_folder_of_part_files(spark, scratch, data_dir):
+    table = spark.read.parquet(str(data_dir / "sf0.001" / "checkpoint_log.parquet"))
+    table.repartition(3).write.parquet(f"{scratch}/checkpoint_log.parquet")
+    counts = []
+    for i, folder in enumerate([str(data_dir / "sf0.001"), scratch]):
+        query = read_stream(spark, folder, "checkpoint_log").writeStream.format("parquet").option("checkpointLocation", f"{scratch}/c{i}").option(
+            "path", f"{scratch}/o{i}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        counts.append(spark.read.parquet(f"{scratch}/o{i}").count())
+    assert counts == [table.count()] * 2
+
+
+def test_a_large_case_unpacks_in_order(spark):
+    c, z, y, x = 2, 64, 64, 48
+    n = z * y * x
+    case = spark.range(1).select(F.lit(5).cast("bigint").alias("case_id"), F.lit(1).alias("dataset_id"), F.lit(c).alias("channels"), F.lit(z).alias("z"), F.lit(y).alias("y"),
+                                 F.lit(x).alias("x"), F.lit(n).cast("bigint").alias("n_voxels"), F.transform(F.sequence(F.lit(0), F.lit(c * n - 1)), lambda i: i.cast("float")).alias("image"),
+                                 F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: i % 7).alias("seg"))
+    v = cases.case_voxels(case).withColumn("i", (F.col("z") * y + F.col("y")) * x + F.col("x"))
+    wrong = v.filter((F.get("intensities", F.lit(0)) != F.col("i")) | (F.get("intensities", F.lit(1)) != F.col("i") + n) | (F.col("label") != F.col("i") % 7))
+    assert v.count() == n and wrong.count() == 0 and v.select("i").distinct().count() == n
+
+
+def test_a_dataset_without_usable_voxels_leaves_other_gradients_alone(spark):
+    models = spark.createDataFrame([(r, "t", [0.0] * 4) for r in (1, 2)], "run_id long, tag string, w array<double>")
+    of = spark.createDataFrame([(1, 10, 1, 1), (2, 20, 1, 1)], "run_id long, dataset_id int, C int, K int")
+    rows = spark.createDataFrame([(10, [1.0, 3.0], [0, 5], 2), (20, [math.nan] * 2, [0, 1], 2)], "dataset_id int, image array<float>, seg array<int>, n_voxels long")
+    got = {(r["run_id"], r["param_id"]): r["grad"] for r in model.gradient(models, of, rows, clip=100.0).collect()}
+    # equal odds everywhere: voxel one is label 0, voxel two has a label that the model lacks
+    assert {k for k, _ in got} == {1} and np.allclose([got[1, i] for i in range(4)], [0.0, 0.5, 0.5, 1.0])
+
+
+@pytest.mark.parametrize("text,ok", [('{"a": 1}', True), (' {"a": {"b": [1, 2]}} \n', True), ("{'a': 1}", False), ('{"a": 1} more', False), ('{"a": 1}, {"b": 2}', False), ('{"a": ', False), ("[1]", False), (None, False)])
+def test_only_one_strict_json_object_is_parsable(spark, text, ok):
+    assert spark.createDataFrame([(text,)], "t string").select(catalog.is_json_object("t")).first()[0] is ok
+
+
+def test_folders_that_share_an_id_resolve_by_name(spark):
+    content = '{"channel_names": {"0": "CT"}, "labels": {"background": 0, "a": 1}}'
+    files = spark.createDataFrame([(f"p/{d}/dataset.json", content, T0) for d in ("Dataset007_A", "Dataset007_B")], SCHEMAS["dataset_files"])
+    runs = spark.createDataFrame([(1, "Dataset007_B"), (2, "7"), (3, "dataset007_B")], "run_id long, dataset_ref string")
+    got = {r["run_id"]: (r["dataset_name"], r["valid"]) for r in catalog.resolve_dataset_refs(runs, files).collect()}
+    assert got == {1: ("Dataset007_B", True), 2: ("Dataset007_A", True), 3: (None, False)}
+
+
+def test_rewriting_one_epoch_leaves_the_others(spark, scratch):
+    row = lambda epoch, value, hour: (1, epoch, "val_loss", None, value, T0 + timedelta(hours=hour))
+    sinks.append_metrics(spark, spark.createDataFrame([row(0, 1.0, 0), row(1, 2.0, 1)], SCHEMAS["epoch_metrics"]), f"{scratch}/log")
+    sinks.append_metrics(spark, spark.createDataFrame([row(0, 3.0, 2)], SCHEMAS["epoch_metrics"]), f"{scratch}/log")
+    assert {r["epoch"]: r["value"] for r in sinks.read_metric_log(spark, f"{scratch}/log").collect()} == {0: 3.0, 1: 2.0}
+
+
+def test_predictions_of_malformed_shapes_are_set_aside(spark, scratch):
+    preds = spark.createDataFrame([(1, i, [0, 1], [0.5] * 4, T0) for i in (1, 2, 3)], SCHEMAS["predictions"])
+    shapes = spark.createDataFrame([(1, [1, 1, 1, 2]), (2, [1, 2])], "case_id long, shape array<int>")
+    sinks.export_predictions(spark, preds, shapes, f"{scratch}/p", True, f"{scratch}/r")
+    assert [(r["case_id"], r["probs"]) for r in sinks.read_predictions(spark, f"{scratch}/p").collect()] == [(1, [0.5] * 4)]
+    assert {r["case_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/r").collect()} == {2: "wrong_length", 3: "unknown_case"}
+
+
+def test_loss_without_foreground_has_no_soft_dice(spark):
+    rows = spark.createDataFrame([(1, [0], [0, 0], [0.5, 1.0], 2)], "run_id long, declared array<int>, seg array<int>, probs array<float>, n_voxels long")
+    got = segmentation.segmentation_loss(rows).first()
+    assert abs(got["ce"] - math.log(2) / 2) < 1e-9 and got["soft_dice"] is None and got["voxels"] == 2
+
+
+def log(spark, rows):
+    return spark.createDataFrame([(1, e, r, s, "train", loss, T0 + timedelta(minutes=m)) for e, r, s, loss, m in rows], SCHEMAS["step_log"])
+
+
+def test_loss_spikes_use_the_restarted_step(spark):
+    rows = [(0, 0, 0, 1.0, 0), (0, 0, 1, 9.0, 1), (0, 0, 1, 1.2, 5), (0, 1, 0, 2.0, 0), (0, 1, 1, math.nan, 1), (0, 1, 2, None, 2), (0, 1, 2, None, 2)]
+    assert [tuple(r) for r in steps.step_loss_spikes(log(spark, rows)).collect()] == [(1, 0, 1, 0, 2.0, 1.2)]
+
+
+def test_drifting_ranks_are_compared_with_the_others(spark):
+    rows = [(0, 0, 0, 1.0, 0), (0, 1, 0, 1.0, 0), (0, 2, 0, 2.0, 0), (0, 3, 0, math.inf, 0), (1, 0, 0, 5.0, 9), (2, 0, 0, math.nan, 9), (2, 1, 0, math.nan, 9)]
+    got = {r["rank"]: (r["rank_loss"], r["others_loss"]) for r in steps.rank_loss_drift(log(spark, rows)).collect()}
+    assert set(got) == {0, 1, 2, 3} and got[2] == (2.0, 1.0) and got[0] == (1.0, 1.5) and math.isnan(got[3][0]) and got[3][1] == 1.0
+
+
+def test_resume_gaps_by_session(spark):
+    at = lambda m: T0 + timedelta(minutes=m)
+    loads = spark.createDataFrame([(1, "latest", 3, at(10)), (1, "latest", 3, at(10)), (1, "best", 4, at(20)), (1, "best", 4, at(30))], SCHEMAS["checkpoint_loads"])
+    rows = [(3, 0, 0, 1.0, 5), (3, 0, 0, 1.0, 11), (4, 0, 1, 1.0, 20), (7, 0, 2, None, 21)]
+    got = sorted(tuple(r)[1:] for r in steps.checkpoint_resume_gaps(loads, log(spark, rows)).collect())
+    assert got == [(at(10), "latest", 3, 3, 1, 0), (at(20), "best", 4, 7, 0, 2)]
+
+
+def test_epoch_summary_as_metric_rows(spark):
+    summary = spark.createDataFrame([(1, 0, [0.5, None], 0.5, 0.25)], "run_id long, epoch int, dice array<double>, mean_fg_dice double, val_loss double")
+    got = {(r["metric"], r["class_id"]): r["value"] for r in validation.metric_rows(summary).collect()}
+    assert math.isnan(got.pop(("dice", 2))) and got == {("val_loss", None): 0.25, ("mean_fg_dice", None): 0.5, ("dice", 1): 0.5}

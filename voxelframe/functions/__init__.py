@@ -12,12 +12,10 @@ from voxelframe.functions.columns import (
     portable_hash,
     round_half_even,
     seconds_between,
-    uniform01,
     warmup_lr,
 )
 
 __all__ = [
     "ADAMW_BETA1", "ADAMW_BETA2", "ADAMW_EPS", "CLIP_NORM", "LR_PEAK", "WARMUP_STEPS",
-    "is_finite", "nan_to_null", "portable_hash", "round_half_even", "seconds_between",
-    "uniform01", "warmup_lr",
+    "is_finite", "nan_to_null", "portable_hash", "round_half_even", "seconds_between", "warmup_lr",
 ]

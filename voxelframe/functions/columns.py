@@ -68,8 +68,3 @@ def portable_hash(seed, *cols) -> Column:
     """
     parts = [F.lit(str(seed))] + [_c(c).cast("string") for c in cols]
     return F.conv(F.substring(F.md5(F.concat_ws(":", *parts)), 1, 8), 16, 10).cast("bigint")
-
-
-def uniform01(seed, *cols) -> Column:
-    """A repeatable draw in [0, 1) from ``portable_hash``."""
-    return portable_hash(seed, *cols).cast("double") / F.lit(4294967296.0)

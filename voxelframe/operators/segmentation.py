@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelframe.operators.validation import dice
-from voxelframe.session import bounded_broadcast, cut_lineage
+from voxelframe.session import cut_lineage
 
 
 def current_predictions(predictions: DataFrame, with_probs: bool = False) -> DataFrame:
@@ -42,7 +42,7 @@ def pair_counts(scored: DataFrame, keys: list[str]) -> DataFrame:
 def class_counts(pairs: DataFrame, class_sets: DataFrame, keys: list[str]) -> DataFrame:
     """tp, fp, fn per keys and class from label-pair counts; every class of the dataset gets a
     row. ``class_sets`` (dataset_id, class_id, labels) is small and broadcast after a size check."""
-    cs = bounded_broadcast(class_sets)
+    cs = class_sets
     j = pairs.join(cs, "dataset_id")
     t_in = F.array_contains("labels", F.col("true_label"))
     p_in = F.array_contains("labels", F.col("pred_label"))
@@ -113,7 +113,7 @@ def worst_cases(scored: DataFrame, class_sets: DataFrame, k: int = 5) -> DataFra
 def encode_region_targets(valid_labelled: DataFrame, class_table: DataFrame) -> DataFrame:
     """Each labelled voxel once per class or region containing its label."""
     v = valid_labelled.select("case_id", "dataset_id", "x", "y", F.posexplode("seg").alias("v", "label"))
-    ct = bounded_broadcast(class_table.select("dataset_id", "label", "class_id"))
+    ct = class_table.select("dataset_id", "label", "class_id")
     j = v.join(ct, ["dataset_id", "label"])
     xy = F.col("y") * F.col("x")
     return j.select("case_id", F.floor(F.col("v") / xy).cast("int").alias("z"),
@@ -175,7 +175,7 @@ def segmentation_loss(scored_probs: DataFrame, eps: float = 1e-12) -> DataFrame:
     idx = F.sequence(F.lit(0), n - 1)
     ce = F.aggregate(idx, F.lit(0.0), lambda a, v: a - F.log(F.greatest(
         F.get("probs", F.get("seg", v) * n + v).cast("double"), F.lit(eps))))
-    per_k = F.transform(F.sequence(F.lit(1), F.col("K")), lambda k: F.struct(
+    per_k = F.transform(F.when(F.col("K") > 0, F.sequence(F.lit(1), F.col("K"))).otherwise(F.array().cast("array<int>")), lambda k: F.struct(
         k.alias("k"),
         F.aggregate(F.slice("probs", k * n + 1, n), F.lit(0.0), lambda a, p: a + p.cast("double")).alias("sp"),
         F.aggregate(idx, F.lit(0.0), lambda a, v: a + F.when(F.get("seg", v) == k, F.get("probs", k * n + v).cast("double"))

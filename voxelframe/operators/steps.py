@@ -155,3 +155,53 @@ def merge_steps(clean: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.max("ts").alias("ts"), F.max_by("loss", "ts").alias("loss"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ts_seen")))).alias("ts_seen"))
     return g.select(*STEP_KEYS, "loss", "ts", (F.size("ts_seen") - 1).cast("int").alias("replaced"), "ts_seen")
+
+
+def current_train_losses(step_log: DataFrame) -> DataFrame:
+    """The loss of each training step, from the latest row of its key: a restarted step replaces the earlier one."""
+    g = step_log.where(F.col("phase") == "train").groupBy(*STEP_KEYS).agg(F.max_by(F.struct("loss"), "ts").alias("r"))
+    return g.select("run_id", "epoch", "rank", "step", "r.loss")
+
+
+def step_loss_spikes(step_log: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Training steps whose loss exceeds ``factor`` times the median of their run's epoch, over all ranks.
+
+    Only finite losses count, and only epochs whose median is above 0."""
+    used = current_train_losses(step_log).where(is_finite("loss"))
+    medians = used.groupBy("run_id", "epoch").agg(F.median("loss").alias("median_loss")).where(F.col("median_loss") > 0)
+    return used.join(medians, ["run_id", "epoch"]).where(F.col("loss") > factor * F.col("median_loss")).select(
+        "run_id", "epoch", "rank", "step", "loss", "median_loss")
+
+
+def rank_loss_drift(step_log: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Ranks whose mean training loss of an epoch is NaN or departs by more than ``tolerance`` from the
+    median of the other ranks' finite means.
+
+    A rank with a loss that is NaN or infinite has a NaN mean. An epoch's means are one short list, one for each rank."""
+    used = current_train_losses(step_log).where(F.col("loss").isNotNull())
+    ranks = used.groupBy("run_id", "epoch", "rank").agg(
+        F.when(F.bool_and(is_finite("loss")), F.avg("loss")).otherwise(float("nan")).alias("rank_loss"))
+    epochs = ranks.groupBy("run_id", "epoch").agg(F.collect_list(F.struct("rank", "rank_loss")).alias("ranks"))
+    rows = epochs.select("run_id", "epoch", F.array_sort(F.filter(F.transform("ranks", lambda r: r["rank_loss"]), is_finite)).alias("means"),
+                         F.explode("ranks").alias("r")).select("run_id", "epoch", "means", "r.*")
+    own = F.array_position("means", F.col("rank_loss")).cast("int")  # 0 if it is not finite
+    others = F.size("means") - (own > 0).cast("int")
+    at = lambda i: F.get("means", i + ((own > 0) & (i >= own - 1)).cast("int"))
+    middle = F.when(others > 0, (at(F.floor((others - 1) / 2).cast("int")) + at(F.floor(others / 2).cast("int"))) / 2)
+    rows = rows.withColumn("others_loss", middle).where(F.col("others_loss").isNotNull())
+    return rows.where(F.isnan("rank_loss") | (F.abs(F.col("rank_loss") - F.col("others_loss")) > tolerance * F.abs("others_loss"))).select(
+        "run_id", "epoch", "rank", "rank_loss", "others_loss")
+
+
+def checkpoint_resume_gaps(loads: DataFrame, step_log: DataFrame) -> DataFrame:
+    """For each load of a checkpoint, the epochs that its session trained again or left out.
+
+    A session holds the run's training steps after the load, up to the run's next load; loads without
+    steps have no row. A run's loads are few and travel to its steps as one list."""
+    of_run = loads.groupBy("run_id").agg(F.array_sort(F.collect_set(F.struct("loaded_at", "tag", F.col("epoch").alias("loaded_epoch")))).alias("loads"))
+    session = F.element_at(F.filter("loads", lambda l: l["loaded_at"] < F.col("ts")), -1)
+    rows = step_log.where(F.col("phase") == "train").join(of_run, "run_id").where(F.col("ts") > F.get("loads", F.lit(0))["loaded_at"])
+    epochs = rows.select("run_id", "epoch", session.alias("s")).groupBy("run_id", "s", "epoch").agg(F.count("*").alias("n"))
+    g = epochs.groupBy("run_id", "s").agg(F.min("epoch").alias("first_epoch"), F.count_if(F.col("epoch") <= F.col("s.loaded_epoch")).alias("repeated"))
+    return g.select("run_id", "s.*", "first_epoch", "repeated", F.greatest(F.col("first_epoch") - F.col("s.loaded_epoch") - 1, F.lit(0)).cast("bigint").alias("skipped")).select(
+        "run_id", "loaded_at", "tag", "loaded_epoch", "first_epoch", "repeated", "skipped")

@@ -144,14 +144,14 @@ def _train(spark, root, plans: DataFrame, start: DataFrame, epochs: int, steps_p
     return model.fit(start, tr, va, epochs, steps_per_epoch)
 
 
-def train_segmenter(spark: SparkSession, root: str, epochs: int = 2, steps_per_epoch: int = 2) -> DataFrame:
+def train_segmenter(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
     """Train every runnable fresh-start run from zero weights; return the per-epoch history."""
     p = _fold_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNull())
     hist, _ = _train(spark, root, p, _zeros(p), epochs, steps_per_epoch)
     return hist
 
 
-def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int = 2, steps_per_epoch: int = 2) -> DataFrame:
+def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
     """Train runs that name a pretrained tag from that checkpoint's weights only (fresh moments,
     step 0 of the warm-up schedule)."""
     p = _fold_plans(spark, root).where(F.col("pretrained_tag").isNotNull() & F.col("dataset_id").isNotNull())
@@ -163,7 +163,7 @@ def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int = 2, st
     return hist
 
 
-def cross_validation_training(spark: SparkSession, root: str, epochs: int = 2, steps_per_epoch: int = 2) -> DataFrame:
+def cross_validation_training(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
     """One model per fold 0..4 for each (dataset, configuration) that runs request; each fold's
     best and final validation Dice."""
     p = _run_plans(spark, root).where(F.col("dataset_id").isNotNull() & F.col("patch_size").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelframe.operators import validation
-from voxelframe.session import new_output_path
+from voxelframe.session import cut_lineage, new_output_path
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog, sinks
 from voxelframe.sources.tables import read_table
@@ -44,12 +44,13 @@ def unpack_case_voxels(spark: SparkSession, root: str, out: str | None = None) -
 
 def validation_epoch_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pool validation step counts per run and epoch into pseudo Dice and validation loss; set
-    aside malformed step rows with a reason; write the summary partitioned by run so a
-    recomputed run replaces its earlier results."""
+    aside malformed step rows with a reason; write the summary, and its values as rows of the metric
+    log, partitioned by run and epoch, so that a recomputed epoch replaces its earlier result alone."""
     out = out or new_output_path(spark, "validation_summary")
     vs = read_table(spark, root, "val_steps")
-    summary = validation.validation_epoch_summary(vs)
-    sinks.write_partitions(summary, f"{out}/summary", ["run_id"])
+    summary = cut_lineage(validation.validation_epoch_summary(vs))
+    sinks.write_partitions(summary, f"{out}/summary", ["run_id", "epoch"])
+    sinks.append_metrics(spark, validation.metric_rows(summary), f"{out}/metric_log")
     sinks.write_table(validation.malformed_steps(vs), f"{out}/set_aside")
     cols = summary.columns
     return spark.read.schema(summary.schema).parquet(f"{out}/summary").select(*cols)

@@ -12,10 +12,6 @@ def collate_step_outputs(spark: SparkSession, root: str) -> DataFrame:
     return validation.collate_outputs(read_table(spark, root, "val_steps"))
 
 
-def validation_epoch_summary(spark: SparkSession, root: str) -> DataFrame:
-    return validation.validation_epoch_summary(read_table(spark, root, "val_steps"))
-
-
 def best_epochs_from_steps(spark: SparkSession, root: str, decay: float = 0.9) -> DataFrame:
     return validation.best_epochs_from_steps(read_table(spark, root, "val_steps"), decay)
 
@@ -101,3 +97,15 @@ def validation_class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pooled tp, fp, fn per run, epoch and class (long form) for per-class dashboards."""
     vs = read_table(spark, root, "val_steps")
     return validation.pooled_class_counts(validation.counted_steps(vs))
+
+
+def step_loss_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return steps.step_loss_spikes(read_table(spark, root, "step_log"))
+
+
+def rank_loss_drift(spark: SparkSession, root: str) -> DataFrame:
+    return steps.rank_loss_drift(read_table(spark, root, "step_log"))
+
+
+def checkpoint_resume_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return steps.checkpoint_resume_gaps(read_table(spark, root, "checkpoint_loads"), read_table(spark, root, "step_log"))

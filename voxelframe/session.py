@@ -1,5 +1,4 @@
-"""Session helpers: a local session for tests and tools, the shared work folder, and
-size-checked broadcasts."""
+"""Session helpers: a local session for tests and tools, and the shared work folder."""
 
 from __future__ import annotations
 
@@ -8,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,14 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``.
-
-    The side is counted first (at most ``max_rows + 1`` rows are read, so a large side costs
-    little to reject); beyond the bound the plain DataFrame is returned and the
-    planner falls back to a shuffle join (adaptive execution may still pick a broadcast
-    from runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

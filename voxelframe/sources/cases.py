@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelframe.session import bounded_broadcast
 from voxelframe.sources.catalog import datasets_by_id, strip_ws
 
 
@@ -23,9 +22,9 @@ def _dims() -> list[Column]:
 
 def with_validation(cases: DataFrame, dataset_files: DataFrame) -> DataFrame:
     """Cases with the dataset's channel count and labels attached and ``reason`` (NULL if valid)."""
-    cat = bounded_broadcast(datasets_by_id(dataset_files).select(
+    cat = datasets_by_id(dataset_files).select(
         "dataset_id", F.col("n_channels").alias("_channels"), F.col("declared").alias("_declared"),
-        F.col("classes").alias("_classes")))
+        F.col("classes").alias("_classes"))
     c, z, y, x = _dims()
     n = (z.cast("bigint") * y * x)
     shape_ok = (F.size("shape") == 4) & F.forall("shape", lambda v: F.coalesce(v > 0, F.lit(False)))
@@ -79,16 +78,23 @@ def valid_cases(cases: DataFrame, dataset_files: DataFrame, columns=("seg",), la
 
 
 def case_voxels(valid: DataFrame, with_intensities: bool = True) -> DataFrame:
-    """One row per voxel of each case (C order): z, y, x, the channel intensities and the label."""
-    n = F.col("n_voxels").cast("int")
-    v = valid.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("v"))
-    xy = F.col("y") * F.col("x")
-    cols = ["case_id", "dataset_id", (F.col("v") / xy).cast("int").alias("z"),
-            ((F.col("v") % xy) / F.col("x")).cast("int").alias("y"), (F.col("v") % F.col("x")).cast("int").alias("x")]
-    if with_intensities:
-        cols.append(F.transform(F.sequence(F.lit(0), F.col("channels") - 1),
-                                lambda ch: F.get("image", ch * n + F.col("v")).cast("double")).alias("intensities"))
-    cols.append(F.get("seg", F.col("v")).alias("label") if "seg" in valid.columns else F.lit(None).cast("int").alias("label"))
-    if "case_bucket" in valid.columns:
-        cols.append("case_bucket")
-    return v.select(*cols)
+    """One row per voxel of each case (C order): z, y, x, the channel intensities and the label.
+
+    Cases are cut into z-slices first, and each slice is exploded by itself, so no voxel row ever
+    carries the arrays of a whole case."""
+    xy, n = F.col("y") * F.col("x"), F.col("n_voxels").cast("int")
+    cut = lambda z: F.struct(
+        z.alias("z"),
+        (F.slice("seg", z * xy + 1, xy) if "seg" in valid.columns else F.lit(None).cast("array<int>")).alias("seg"),
+        (F.transform(F.sequence(F.lit(0), F.col("channels") - 1), lambda ch: F.slice("image", ch * n + z * xy + 1, xy))
+         if with_intensities else F.lit(None).cast("array<array<float>>")).alias("image"))
+    bucket = ["case_bucket"] if "case_bucket" in valid.columns else []
+    slices = valid.select("case_id", "dataset_id", F.col("x").alias("width"), *bucket,
+                          F.explode(F.transform(F.sequence(F.lit(0), F.col("z") - 1), cut)).alias("s"))
+    size = F.size(F.get("s.image", F.lit(0))) if with_intensities else F.size("s.seg")
+    voxel = lambda v: F.struct(v.alias("v"), F.transform("s.image", lambda c: F.get(c, v).cast("double")).alias("intensities"),
+                               F.get("s.seg", v).alias("label"))
+    voxels = slices.select("case_id", "dataset_id", "width", *bucket, F.col("s.z").alias("z"),
+                           F.explode(F.transform(F.sequence(F.lit(0), size - 1), voxel)).alias("p"))
+    return voxels.select("case_id", "dataset_id", "z", (F.col("p.v") / F.col("width")).cast("int").alias("y"),
+                         (F.col("p.v") % F.col("width")).alias("x"), *(["p.intensities"] if with_intensities else []), "p.label", *bucket)

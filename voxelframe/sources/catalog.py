@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelframe.session import bounded_broadcast
 
 DATASET_FOLDER = r"^Dataset[0-9]{3}_.+$"
 PLANS_SCHEMA = "struct<configurations: map<string, struct<patch_size: array<int>>>>"
@@ -25,13 +24,21 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def is_json_object(text) -> Column:
+    """True if the whole text is one strict JSON object; more text after it, or single quotes, make it invalid."""
+    text = F.col(text) if isinstance(text, str) else text
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone.isNotNull()
+                      & F.try_variant_get(alone, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def _files(dataset_files: DataFrame) -> DataFrame:
     folder = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
     return dataset_files.select(
         "path", "content", folder.alias("folder"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
         folder.rlike(DATASET_FOLDER).alias("is_dataset_folder"),
-        F.json_object_keys("content").isNotNull().alias("parsable"))
+        is_json_object("content").alias("parsable"))
 
 
 def _label_entries(labels_json: Column) -> Column:
@@ -126,12 +133,13 @@ def class_sets(dataset_files: DataFrame) -> DataFrame:
 def resolve_dataset_refs(runs: DataFrame, dataset_files: DataFrame) -> DataFrame:
     """Resolve each run's typed dataset reference: a value starting with ``Dataset`` must equal a
     catalog folder name; any other value, stripped, must be a decimal integer dataset id."""
-    cat = bounded_broadcast(datasets_by_id(dataset_files).select("dataset_id", "dataset_name"))
+    cat = datasets_by_id(dataset_files).select("dataset_id", "dataset_name")
+    names = datasets(dataset_files).select("dataset_id", "dataset_name")
     by_name = F.col("dataset_ref").startswith("Dataset")
     t = strip_ws("dataset_ref")
     ref_id = F.when(~by_name & t.rlike(r"^[0-9]+$"), t.try_cast("int"))
     r = runs.select("run_id", "dataset_ref", F.when(by_name, F.col("dataset_ref")).alias("_name"), ref_id.alias("_id"))
-    r = r.join(cat.select(F.col("dataset_name").alias("_name"), F.col("dataset_id").alias("_nid")), "_name", "left")
+    r = r.join(names.select(F.col("dataset_name").alias("_name"), F.col("dataset_id").alias("_nid")), "_name", "left")
     r = r.join(cat.select(F.col("dataset_id").alias("_id"), F.col("dataset_name").alias("_iname")), "_id", "left")
     did = F.coalesce("_nid", "_id").alias("dataset_id")
     valid = F.col("_nid").isNotNull() | F.col("_iname").isNotNull()

@@ -39,6 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("logged_at", _TS)),
     "checkpoint_log": _schema(
         ("run_id", _L), ("epoch", _I), ("tag", _S), ("saved_at", _TS), ("size_bytes", _L)),
+    "checkpoint_loads": _schema(("run_id", _L), ("tag", _S), ("epoch", _I), ("loaded_at", _TS)),
     "model_state": _schema(
         ("run_id", _L), ("epoch", _I), ("tag", _S), ("param_id", _I), ("weight", _D), ("m", _D),
         ("v", _D), ("step", _L), ("best_ema", _D)),
@@ -60,22 +61,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of table ``name`` in ``folder`` as a stream.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` (or a folder ``<name>.parquet/``
-    of part files) are picked up as they land.
+    If ``<name>.parquet`` is a folder, its part files are picked up as they land; else the files named
+    ``<name>.parquet`` or ``<name>-*.parquet``.
     """
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return r.parquet(table_path(folder, name))
     return r.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
-
-
-class Tables:
-    """Lazy access to the tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
