@@ -120,10 +120,13 @@ class Codec:
         self.prefix = int(m["dummy_prefix"])
 
     def _ids(self, parts: list[str]) -> list[list[int]]:
-        """The ids by both libraries; SentencePiece's count where they differ."""
-        same = self.library.encode(parts, num_threads=1)
-        self.differing += sum(e.ids != s for e, s in zip(self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), same))
-        return same
+        """The ids by the tokenizers library, put right where SentencePiece gives others."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        for i, expected in enumerate(self.library.encode(parts, num_threads=1)):
+            if ids[i] != expected:
+                self.differing += 1
+                ids[i] = expected
+        return ids
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         """Parts whose ids together are the text's; each stands for itself with one blank before it."""
@@ -141,7 +144,7 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(model: bytes, threads: int = 1) -> Codec:
+def codec(model: bytes, threads: int = 2) -> Codec:
     """The codec of this worker; ``threads`` counts for the first one that it makes."""
     os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
     return Codec(model)
@@ -153,7 +156,7 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return f.read()
 
 
-def encoded(text: Column, model: bytes, threads: int = 1) -> Column:
+def encoded(text: Column, model: bytes, threads: int = 2) -> Column:
     """The piece ids of a text column. Null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
@@ -170,6 +173,6 @@ def decoded(ids: Column, model: bytes) -> Column:
     return of(ids)
 
 
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", threads: int = 1) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", threads: int = 2) -> DataFrame:
     """(id, ids) for each row of ``docs``; repeated rows are encoded each, other columns are not read."""
     return docs.select(F.col(id_col), encoded(F.col(text_col), model, threads).alias("ids"))
