@@ -121,24 +121,38 @@ def encode_region_targets(valid_labelled: DataFrame, class_table: DataFrame) ->
                     (F.col("v") % F.col("x")).cast("int").alias("x"), "class_id", "label")
 
 
+def _one_delivery(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Results counted per delivery, with those of one delivery left for each case."""
+    rest = [c for c in counted.columns if c not in keys and c != "delivery"]
+    one = counted.groupBy(*keys).agg(F.min_by(F.struct(*rest), "delivery").alias("r"))
+    return one.select(*keys, *(F.col("r")[c].alias(c) for c in rest))
+
+
 def case_label_census(valid_labelled: DataFrame) -> DataFrame:
-    """Per case and occurring label: voxel count and bounding box [z, y, x] min and max."""
-    v = valid_labelled.select("case_id", "x", "y", F.posexplode("seg").alias("v", "label"))
+    """Per case and occurring label: voxel count and bounding box [z, y, x] min and max.
+
+    Deliveries may repeat: each is counted where it is read, and only the counts are shuffled."""
+    v = valid_labelled.select("case_id", "x", "y", F.monotonically_increasing_id().alias("delivery"), "seg")
+    v = v.select("case_id", "delivery", "x", "y", F.posexplode("seg").alias("v", "label"))
     xy = F.col("y") * F.col("x")
-    v = v.select("case_id", "label", F.floor(F.col("v") / xy).cast("int").alias("z"),
+    v = v.select("case_id", "delivery", "label", F.floor(F.col("v") / xy).cast("int").alias("z"),
                  F.floor((F.col("v") % xy) / F.col("x")).cast("int").alias("yy"),
                  (F.col("v") % F.col("x")).cast("int").alias("xx"))
-    g = v.groupBy("case_id", "label").agg(
+    g = _one_delivery(v.groupBy("case_id", "delivery", "label").agg(
         F.count("*").alias("voxels"), F.min("z").alias("z0"), F.min("yy").alias("y0"), F.min("xx").alias("x0"),
-        F.max("z").alias("z1"), F.max("yy").alias("y1"), F.max("xx").alias("x1"))
+        F.max("z").alias("z1"), F.max("yy").alias("y1"), F.max("xx").alias("x1")), ["case_id", "label"])
     return g.select("case_id", "label", "voxels", F.array("z0", "y0", "x0").alias("bbox_min"),
                     F.array("z1", "y1", "x1").alias("bbox_max"))
 
 
 def dataset_class_frequency(valid_labelled: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per dataset and declared label: voxels, cases containing it and its share of voxels."""
-    v = valid_labelled.select("dataset_id", "case_id", F.explode("seg").alias("label"))
-    per_case = v.groupBy("dataset_id", "case_id", "label").agg(F.count("*").alias("n"))
+    """Per dataset and declared label: voxels, cases containing it and its share of voxels.
+
+    Deliveries may repeat: each is counted where it is read, and only the counts are shuffled."""
+    v = valid_labelled.select("dataset_id", "case_id", F.monotonically_increasing_id().alias("delivery"), "seg")
+    v = v.select("dataset_id", "case_id", "delivery", F.explode("seg").alias("label"))
+    per_case = _one_delivery(v.groupBy("dataset_id", "case_id", "delivery", "label").agg(F.count("*").alias("n")),
+                             ["dataset_id", "case_id", "label"])
     per_label = per_case.groupBy("dataset_id", "label").agg(F.sum("n").alias("voxels"), F.count("*").alias("cases"))
     declared = catalog.select("dataset_id", F.explode("declared").alias("label"))
     j = declared.join(per_label, ["dataset_id", "label"], "left").fillna(0, ["voxels", "cases"])
@@ -148,19 +162,21 @@ def dataset_class_frequency(valid_labelled: DataFrame, catalog: DataFrame) -> Da
 
 def case_intensity_profile(valid: DataFrame) -> DataFrame:
     """Per case and channel: mean, population std, min, max over non-NaN values and NaN count.
-    Computed per row with array functions; no voxel explode."""
+
+    Each channel is cut from the image and summed up by array functions where it is read, without a
+    voxel explode; deliveries may repeat, and only the results are shuffled."""
     n = F.col("n_voxels").cast("int")
-    v = valid.select("case_id", "image", n.alias("n"), F.explode(F.sequence(F.lit(0), F.col("channels") - 1)).alias("channel"))
-    vals = F.slice("image", F.col("channel") * F.col("n") + 1, F.col("n"))
-    v = v.select("case_id", "channel", F.transform(F.filter(vals, lambda p: ~F.isnan(p)), lambda p: p.cast("double")).alias("ok"),
-                 F.size(F.filter(vals, lambda p: F.isnan(p))).cast("bigint").alias("nan_values"))
+    cut = F.transform(F.sequence(F.lit(0), F.col("channels") - 1), lambda ch: F.slice("image", ch * n + 1, n))
+    v = valid.select("case_id", F.posexplode(cut).alias("channel", "vals"))
+    v = v.select("case_id", "channel", F.transform(F.filter("vals", lambda p: ~F.isnan(p)), lambda p: p.cast("double")).alias("ok"),
+                 F.size(F.filter("vals", lambda p: F.isnan(p))).cast("bigint").alias("nan_values"))
     cnt = F.size("ok")
     mean = F.aggregate("ok", F.lit(0.0), lambda a, p: a + p) / cnt
     v = v.withColumn("mean", F.when(cnt > 0, mean))
     var = F.aggregate("ok", F.lit(0.0), lambda a, p: a + (p - F.col("mean")) * (p - F.col("mean"))) / cnt
     return v.select("case_id", "channel", "mean", F.when(cnt > 0, F.sqrt(var)).alias("std"),
                     F.when(cnt > 0, F.array_min("ok")).alias("min"), F.when(cnt > 0, F.array_max("ok")).alias("max"),
-                    "nan_values")
+                    "nan_values").dropDuplicates(["case_id", "channel"])
 
 
 def segmentation_loss(scored_probs: DataFrame, eps: float = 1e-12) -> DataFrame:

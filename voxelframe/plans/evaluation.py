@@ -13,8 +13,8 @@ from voxelframe.session import cut_lineage
 from voxelframe.sources.tables import read_table
 
 
-def _valid(spark, root, columns=("seg",), labelled=False) -> DataFrame:
-    return cs.valid_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"), columns, labelled)
+def _valid(spark, root, columns=("seg",), labelled=False, dedup=True) -> DataFrame:
+    return cs.valid_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"), columns, labelled, dedup)
 
 
 def _scored(spark, root, with_probs=False) -> DataFrame:
@@ -32,16 +32,16 @@ def encode_region_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_label_census(spark: SparkSession, root: str) -> DataFrame:
-    return seg.case_label_census(_valid(spark, root, labelled=True))
+    return seg.case_label_census(_valid(spark, root, labelled=True, dedup=False))
 
 
 def dataset_class_frequency(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog.datasets_by_id(read_table(spark, root, "dataset_files"))
-    return seg.dataset_class_frequency(_valid(spark, root, labelled=True), cat)
+    return seg.dataset_class_frequency(_valid(spark, root, labelled=True, dedup=False), cat)
 
 
 def case_intensity_profile(spark: SparkSession, root: str) -> DataFrame:
-    return seg.case_intensity_profile(_valid(spark, root, ("image",)))
+    return seg.case_intensity_profile(_valid(spark, root, ("image",), dedup=False))
 
 
 def voxel_confusion_counts(spark: SparkSession, root: str) -> DataFrame:

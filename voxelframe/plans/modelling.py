@@ -106,22 +106,20 @@ def predict_with_checkpoint(spark: SparkSession, root: str, tag: str = "checkpoi
     return model.predict(ms, _model_dataset(spark, root), _valid_cases(spark, root, ("image",), False))
 
 
-def _tiled_cases(spark, root, cases: DataFrame | None = None) -> DataFrame:
-    p = _run_plans(spark, root).where(F.size("problems") == 0).select("run_id", "dataset_id", "patch_size")
-    c = (cases if cases is not None else _valid_cases(spark, root, (), False)).select("case_id", "dataset_id", "z", "y", "x")
-    return c.join(p, "dataset_id")
+def _tiling_plans(spark, root) -> DataFrame:
+    return _run_plans(spark, root).where(F.size("problems") == 0)
 
 
 def sliding_window_tiles(spark: SparkSession, root: str, step_fraction: float = 0.5) -> DataFrame:
-    return model.sliding_window_tiles(_tiled_cases(spark, root), step_fraction)
+    cases = _valid_cases(spark, root, (), False).select("case_id", "dataset_id", "z", "y", "x")
+    plans = _tiling_plans(spark, root).select("run_id", "dataset_id", "patch_size")
+    return model.sliding_window_tiles(cases.join(plans, "dataset_id"), step_fraction)
 
 
 def stitch_tiles(spark: SparkSession, root: str, tag: str = "checkpoint_final") -> DataFrame:
-    # tiles and stitching use the same valid-case frame, so its de-duplication shuffle is shared
-    cases = _valid_cases(spark, root, ("image",), False)
-    tiles = model.sliding_window_tiles(_tiled_cases(spark, root, cases))
     ms = model.model_vectors(read_table(spark, root, "model_state").where(F.col("tag") == tag))
-    return model.stitch_tiles(tiles, ms, _model_dataset(spark, root), cases)
+    plans = _tiling_plans(spark, root).select("run_id", "dataset_id", "C", "K", "patch_size")
+    return model.stitch_tiles(model.attach_cases(ms, plans, _valid_cases(spark, root, ("image",), False)))
 
 
 def _training_rows(spark, root, plans: DataFrame, split: str) -> DataFrame:
@@ -190,12 +188,9 @@ def final_case_validation(spark: SparkSession, root: str, out: str | None = None
     chosen = chosen.where(F.col("tag").isNotNull() & (F.col("status") == "ok")).select("run_id", "tag")
     plans = _fold_plans(spark, root).where(F.col("patch_size").isNotNull())
     ms = model.model_vectors(read_table(spark, root, "model_state")).join(chosen, ["run_id", "tag"])
-    val = sampling.assign_folds(plans, _valid_cases(spark, root, (), True)).where(F.col("split") == "val")
-    cases = _valid_cases(spark, root, ("image", "seg"), True)
-    tiles = model.sliding_window_tiles(val.join(cases.select("case_id", "z", "y", "x"), "case_id").join(
-        plans.select("run_id", "patch_size"), "run_id"))
-    md = plans.select("run_id", "dataset_id", "C", "K", "patch_size")
-    preds = model.stitch_tiles(tiles, ms, md, cases.join(val.select("case_id").distinct(), "case_id", "left_semi"))
+    plans = plans.select("run_id", "dataset_id", "C", "K", "patch_size", "fold")
+    rows = model.attach_cases(ms, plans, _valid_cases(spark, root, ("image",), True))
+    preds = model.stitch_tiles(rows.where(sampling.validates("fold", "case_id")))
     preds = preds.withColumn("written_at", F.localtimestamp().cast("timestamp_ntz"))
     sinks.write_partitions(preds.select("run_id", "case_id", "pred", F.col("probs").cast("array<float>").alias("probs"),
                                         "written_at"), f"{out}/predictions", ["run_id"])

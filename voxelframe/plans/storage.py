@@ -25,11 +25,11 @@ def build_dataset_catalog(spark: SparkSession, root: str, out: str | None = None
 
 
 def ingest_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validate raw case deliveries, write one clean row per valid case and quarantine the rest."""
+    """Validate raw case deliveries in one pass, write one clean row per valid case and quarantine the rest."""
     out = out or new_output_path(spark, "ingest_cases")
-    c, files = read_table(spark, root, "cases"), read_table(spark, root, "dataset_files")
-    sinks.write_table(cs.ingest_cases(c, files), f"{out}/cases")
-    sinks.write_table(cs.quarantined_cases(c, files), f"{out}/quarantine")
+    checked = cut_lineage(cs.checked_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files")))
+    sinks.write_table(checked.where("valid").drop("valid", "reason"), f"{out}/cases")
+    sinks.write_table(checked.where("not valid").select("case_id", "dataset_id", "reason"), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/cases")
 
 

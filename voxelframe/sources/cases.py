@@ -46,17 +46,18 @@ def quarantined_cases(cases: DataFrame, dataset_files: DataFrame) -> DataFrame:
     return v.select("case_id", "dataset_id", "reason").dropDuplicates(["case_id"])
 
 
-def ingest_cases(cases: DataFrame, dataset_files: DataFrame) -> DataFrame:
-    """One clean row per valid case: trimmed name, dimensions, voxel and foreground counts."""
-    v = with_validation(cases, dataset_files).where(F.col("reason").isNull())
+def checked_cases(cases: DataFrame, dataset_files: DataFrame) -> DataFrame:
+    """One small row per case with ``reason`` (NULL if valid): trimmed name, dimensions, voxel and
+    foreground counts. A case with valid and invalid deliveries has a row of each kind."""
     c, z, y, x = _dims()
-    out = v.select(
+    out = with_validation(cases, dataset_files).select(
         "case_id", "dataset_id", strip_ws("case_name").alias("case_name"),
         c.alias("channels"), z.alias("z"), y.alias("y"), x.alias("x"), "n_voxels",
         F.col("seg").isNotNull().alias("labelled"),
         F.when(F.col("seg").isNotNull(), F.size(F.filter("seg", lambda s: s != 0)).cast("bigint")).alias("fg_voxels"),
-        F.size(F.filter("image", lambda p: F.isnan(p))).cast("bigint").alias("nan_values"))
-    return out.dropDuplicates(["case_id"])
+        F.size(F.filter("image", lambda p: F.isnan(p))).cast("bigint").alias("nan_values"),
+        "reason", F.col("reason").isNull().alias("valid"))
+    return out.dropDuplicates(["case_id", "valid"])
 
 
 def valid_cases(cases: DataFrame, dataset_files: DataFrame, columns=("seg",), labelled: bool = False,
