@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from voxelframe.operators import sampling
+from voxelframe.operators import sampling, segmentation
 from voxelframe.plans import evaluation, modelling, storage
 from voxelframe.sources.tables import read_table
 
@@ -63,6 +63,44 @@ def test_training_history_and_final_validation(spark, data_dir):
     assert all(r.dice is None or 0.0 <= r.dice <= 1.0 for r in fv)
 
 
+def test_interrupted_training_goes_on_as_if_unbroken(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    whole = modelling.train_segmenter(spark, root, 2, 2, f"{scratch}/whole").toPandas().set_index(["run_id", "epoch"]).sort_index()
+    modelling.train_segmenter(spark, root, 1, 2, f"{scratch}/parts")
+    parts = modelling.train_segmenter(spark, root, 2, 2, f"{scratch}/parts").toPandas().set_index(["run_id", "epoch"]).sort_index()
+    assert len(whole) and whole.index.equals(parts.index)
+    assert np.allclose(whole, parts, rtol=1e-9, equal_nan=True)
+    loss = whole["train_loss"].unstack("epoch")
+    assert (loss[1] < loss[0]).all()
+    saved = [spark.read.parquet(f"{scratch}/{p}/weights").where("epoch = 1").orderBy("run_id", "param_id").toPandas()["weight"] for p in ("whole", "parts")]
+    assert np.allclose(*saved, rtol=1e-9) and saved[0].abs().max() > 0
+
+
+def test_a_case_drawn_often_is_cropped_once_per_draw(spark):
+    # made-up case of 2 x 3 x 4 voxels with one foreground voxel, drawn 1000 times, and one never drawn
+    seg = [0] * 24
+    seg[13] = 1
+    cases = spark.createDataFrame([(7, [1, 2, 3, 4], seg), (8, [1, 2, 3, 4], seg)], "case_id long, shape array<int>, seg array<int>")
+    draws = spark.range(1000).selectExpr("1L run_id", "0 epoch", "0 rank", "cast(id as int) step", "0 slot", "7L case_id")
+    plans = spark.createDataFrame([(1, [1, 2, 2])], "run_id long, patch_size array<int>")
+    got = sampling.extract_patches(draws, plans, cases).collect()
+    assert sorted(r.step for r in got) == list(range(1000)) and {r.case_id for r in got} == {7}
+    assert all(r.fg_voxels == all(o <= v < o + p for o, v, p in zip(r.origin, (1, 0, 1), (1, 2, 2))) for r in got)
+    assert all(r.fg_voxels == 1 for r in got if r.forced)
+
+
+def test_repeated_deliveries_count_once(spark):
+    # made-up case of 1 x 2 x 2 voxels, delivered twice
+    row = (7, 3, 1, 1, 2, 2, 4, [0, 2, 2, 0], [1.0, float("nan"), 3.0, 2.0])
+    twice = spark.createDataFrame([row, row], "case_id long, dataset_id int, channels int, z int, y int, x int, n_voxels long, seg array<int>, image array<float>")
+    census = {r.label: (r.voxels, r.bbox_min, r.bbox_max) for r in segmentation.case_label_census(twice).collect()}
+    assert census == {0: (2, [0, 0, 0], [0, 1, 1]), 2: (2, [0, 0, 0], [0, 1, 1])}
+    declared = spark.createDataFrame([(3, [0, 1, 2])], "dataset_id int, declared array<int>")
+    assert {(r.label, r.voxels, r.cases) for r in segmentation.dataset_class_frequency(twice, declared).collect()} == {(0, 2, 1), (1, 0, 0), (2, 2, 1)}
+    [profile] = segmentation.case_intensity_profile(twice).collect()
+    assert (profile.mean, profile.min, profile.max, profile.nan_values) == (2.0, 1.0, 3.0, 1)
+
+
 def test_cross_validation_trains_every_fold(spark, data_dir):
     root = str(data_dir / "sf0.001")
     cv = modelling.cross_validation_training(spark, root, epochs=1, steps_per_epoch=1).collect()

@@ -122,13 +122,6 @@ def stitch_tiles(spark: SparkSession, root: str, tag: str = "checkpoint_final")
     return model.stitch_tiles(model.attach_cases(ms, plans, _valid_cases(spark, root, ("image",), False)))
 
 
-def _training_rows(spark, root, plans: DataFrame, split: str) -> DataFrame:
-    folds = sampling.assign_folds(plans, _valid_cases(spark, root, (), True)).where(F.col("split") == split)
-    cases = _valid_cases(spark, root, ("image", "seg"), True).select("case_id", "image", "seg", "n_voxels")
-    dims = plans.select("run_id", "C", "K")
-    return folds.join(cases, "case_id").join(dims, "run_id").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _zeros(plans: DataFrame) -> DataFrame:
     n = (F.col("C") + 1) * (F.col("K") + 1)
     return plans.select("run_id", F.explode(F.sequence(F.lit(0), n - 1)).alias("param_id")).select(
@@ -136,41 +129,74 @@ def _zeros(plans: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("step"))
 
 
-def _train(spark, root, plans: DataFrame, start: DataFrame, epochs: int, steps_per_epoch: int):
-    tr = _training_rows(spark, root, plans, "train")
-    va = _training_rows(spark, root, plans, "val")
-    return model.fit(start, tr, va, epochs, steps_per_epoch)
+HISTORY_SCHEMA = "run_id bigint, train_loss double, mean_fg_dice double, epoch int"
+WEIGHTS_SCHEMA = "run_id bigint, param_id int, weight double, m double, v double, step bigint, epoch int"
+
+
+def _train(spark, root, plans: DataFrame, start: DataFrame, steps_per_epoch: int, out: str) -> DataFrame:
+    """Train every run of ``plans`` for its ``num_epochs`` and return the history of all epochs.
+
+    Each epoch's history and then its weights are written under ``out``; if weights are there already,
+    training goes on after their last epoch."""
+    weights, history = f"{out}/weights", f"{out}/history"
+    plans = cut_lineage(plans.select("run_id", "dataset_id", "C", "K", "fold", "num_epochs"))
+    state, first = start, 0
+    if sinks.exists(spark, weights):
+        saved = spark.read.schema(WEIGHTS_SCHEMA).parquet(weights)
+        last = saved.agg(F.max("epoch")).first()[0]
+        if last is not None:
+            state, first = cut_lineage(saved.where(F.col("epoch") == last).drop("epoch")), last + 1
+    cases = _valid_cases(spark, root, ("image", "seg"), True).persist(StorageLevel.MEMORY_AND_DISK)
+    for epoch in range(first, plans.agg(F.max("num_epochs")).first()[0] or 0):
+        result, state = model.train_epoch(state, plans.where(F.col("num_epochs") > epoch), cases, steps_per_epoch)
+        for table, path in ((result, history), (state, weights)):
+            sinks.write_partitions(table.withColumn("epoch", F.lit(epoch)), path, ["epoch"])
+    cases.unpersist()
+    if not sinks.exists(spark, history):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history).select("run_id", "epoch", "train_loss", "mean_fg_dice")
+
+
+def _planned_epochs(spark, root, plans: DataFrame, epochs: int | None) -> DataFrame:
+    """``plans`` of runs that start afresh and train, with the epochs that each asks for, or ``epochs`` for all."""
+    runs = read_table(spark, root, "runs").where(~F.coalesce("validation_only", F.lit(False)) & ~F.coalesce("continue_training", F.lit(False)))
+    asked = runs.select("run_id", (F.col("num_epochs") if epochs is None else F.lit(epochs)).alias("num_epochs"))
+    return plans.select("run_id", "dataset_id", "C", "K", "fold").join(asked, "run_id")
+
 
+def train_segmenter(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250,
+                    out: str | None = None) -> DataFrame:
+    """Train every runnable fresh-start run from zero weights; return the per-epoch history.
 
-def train_segmenter(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
-    """Train every runnable fresh-start run from zero weights; return the per-epoch history."""
+    The weights of every epoch are kept under ``out``, from where an interrupted training goes on."""
     p = _fold_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNull())
-    hist, _ = _train(spark, root, p, _zeros(p), epochs, steps_per_epoch)
-    return hist
+    p = _planned_epochs(spark, root, p, epochs)
+    return _train(spark, root, p, _zeros(p), steps_per_epoch, out or new_output_path(spark, "training"))
 
 
-def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
+def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250,
+                             out: str | None = None) -> DataFrame:
     """Train runs that name a pretrained tag from that checkpoint's weights only (fresh moments,
-    step 0 of the warm-up schedule)."""
+    step 0 of the warm-up schedule). Weights are kept as by ``train_segmenter``."""
     p = _fold_plans(spark, root).where(F.col("pretrained_tag").isNotNull() & F.col("dataset_id").isNotNull())
     w = read_table(spark, root, "model_state").dropDuplicates(["run_id", "tag", "param_id"])
     start = w.join(p.select("run_id", F.col("pretrained_tag").alias("tag")), ["run_id", "tag"]).select(
         "run_id", "param_id", "weight", F.lit(0.0).alias("m"), F.lit(0.0).alias("v"), F.lit(0).cast("bigint").alias("step"))
-    p = p.join(start.select("run_id").distinct(), "run_id", "left_semi")
-    hist, _ = _train(spark, root, p, start, epochs, steps_per_epoch)
-    return hist
+    p = _planned_epochs(spark, root, p.join(start.select("run_id").distinct(), "run_id", "left_semi"), epochs)
+    return _train(spark, root, p, start, steps_per_epoch, out or new_output_path(spark, "finetuning"))
 
 
-def cross_validation_training(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int) -> DataFrame:
+def cross_validation_training(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int = 250,
+                              out: str | None = None) -> DataFrame:
     """One model per fold 0..4 for each (dataset, configuration) that runs request; each fold's
-    best and final validation Dice."""
+    best and final validation Dice. Weights are kept as by ``train_segmenter``."""
     p = _run_plans(spark, root).where(F.col("dataset_id").isNotNull() & F.col("patch_size").isNotNull())
     runs = read_table(spark, root, "runs").select("run_id", "configuration")
     combos = p.join(runs, "run_id").select("dataset_id", "configuration", "C", "K").distinct()
     jobs = combos.select("*", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("fold_no"))
     jobs = jobs.withColumn("run_id", F.xxhash64("dataset_id", "configuration", "fold_no")).withColumn(
-        "fold", F.col("fold_no").cast("string"))
-    hist, _ = _train(spark, root, jobs, _zeros(jobs), epochs, steps_per_epoch)
+        "fold", F.col("fold_no").cast("string")).withColumn("num_epochs", F.lit(epochs))
+    hist = _train(spark, root, jobs, _zeros(jobs), steps_per_epoch, out or new_output_path(spark, "cross_validation"))
     g = hist.groupBy("run_id").agg(F.max("mean_fg_dice").alias("best_dice"),
                                    F.max_by("mean_fg_dice", "epoch").alias("final_dice"))
     # every requested fold keeps a row; a fold whose split leaves no training case has no Dice
