@@ -6,7 +6,8 @@ bits in which they differ, and a pair is given up as soon as it exceeds the allo
 
 Two fingerprints within d bits agree in at least one of d + 1 bit blocks, so Spark deals the trie
 out by block: every fingerprint is rotated to put each block first, and one task walks the tries of
-the block values it holds. Exact copies share a fingerprint and enter the join once.
+the block values it holds. A value that very many fingerprints share is walked in groups of bounded
+size. Exact copies share a fingerprint and enter the join once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelframe.llm.components import connected_components
+from voxelframe.llm.tables import measured
 from voxelframe.session import cut_lineage
 
 BITS = 64
@@ -126,11 +128,27 @@ def _blocks(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def fingerprint_links(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
+def _groups(turned: DataFrame, most: int) -> DataFrame:
+    """``turned`` (block, value, code) with ``group``: a code is in each group in which it meets others.
+
+    Codes that share a block's value are one group. If there are more than ``most`` of them, they are
+    dealt into tiles of half that size, and every two tiles are a group.
+    """
+    large = cut_lineage(turned.groupBy("block", "value").count().filter(F.col("count") > most)
+                        .select("block", "value", F.ceil(2 * F.col("count") / most).alias("tiles")))
+    tiled = turned.join(measured(large), ["block", "value"], "left")
+    own = F.pmod(F.xxhash64("code"), F.col("tiles"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda t: t != own)
+    pairs = F.transform(others, lambda t: F.xxhash64("value", F.least(t, own), F.greatest(t, own)))
+    return tiled.select("block", "value", "code", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("group"))
+
+
+def fingerprint_links(fingerprints: DataFrame, distance: int = 4, most: int = 1 << 22) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``distance`` bits of each other.
 
-    ``fingerprints`` has one column of distinct 64-bit integers. The links span the same groups as
-    all close pairs would, with at most one link for each fingerprint and block.
+    ``fingerprints`` has one column of distinct 64-bit integers. The links span the same sets as all
+    close pairs would, with at most one link for each fingerprint and group. Fingerprints that share a
+    block may be any part of all: beyond ``most`` they are compared in groups of about that size.
     """
     blocks = _blocks(distance)
     f = F.col(fingerprints.columns[0])
@@ -139,19 +157,29 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
         F.shiftrightunsigned(F.shiftleft(f, a), BITS - w).alias("value")) for i, (a, w) in enumerate(blocks)))).alias("x")).select("x.*")
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(b.column("block").to_numpy(), b.column("code").to_numpy().view(np.uint64)) for b in batches if b.num_rows]
-        if not got:
-            return
-        block, code = (np.concatenate(x) for x in zip(*got))
-        for i, (a, width) in enumerate(blocks):
-            codes = np.sort(code[block == i])
-            parent = trie_sets(codes, width, distance)
-            tail = np.flatnonzero(parent != np.arange(len(codes)))
-            back = [(x >> np.uint64(a) | x << np.uint64(BITS - a) if a else x).view(np.int64) for x in (codes[tail], codes[parent[tail]])]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in back], ["a", "b"])
+    def links(block: int, codes: list[np.ndarray]) -> pa.RecordBatch:
+        (a, width), codes = blocks[block], np.sort(np.concatenate(codes))
+        parent = trie_sets(codes, width, distance)
+        tail = np.flatnonzero(parent != np.arange(len(codes)))
+        back = [(x >> np.uint64(a) | x << np.uint64(BITS - a) if a else x).view(np.int64) for x in (codes[tail], codes[parent[tail]])]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in back], ["a", "b"])
 
-    return turned.repartition(tasks, "block", "value").select("block", "code").mapInArrow(walk, "a long, b long")
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+        for b in batches:
+            block, group, code = (b.column(name).to_numpy() for name in ("block", "group", "code"))
+            first = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (group[1:] != group[:-1])]) if len(code) else []
+            for i, j in zip(first, [*first[1:], len(code)]):
+                if held and now != (block[i], group[i]):
+                    yield links(now[0], held)
+                    held = []
+                now = block[i], group[i]
+                held.append(code[i:j].view(np.uint64))
+        if held:
+            yield links(now[0], held)
+
+    dealt = _groups(turned, most).repartition(tasks, "block", "value", "group").sortWithinPartitions("block", "group")
+    return dealt.select("block", "group", "code").mapInArrow(walk, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
@@ -163,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a repeated or null id are kept, null never being the smallest id. Other columns are not read.
     """
     prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
     roots = connected_components(fingerprint_links(nodes.select("fingerprint"), distance))
     grouped = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
