@@ -85,6 +85,16 @@ def test_gradient_matches_numpy_and_finite_differences(spark):
     assert abs(np.linalg.norm([clipped[i] for i in range(len(w))]) - min(0.3, np.linalg.norm(want))) < 1e-12
 
 
+def test_gradient_does_not_depend_on_how_models_are_listed(spark):
+    cases = spark.createDataFrame([(i, 7, [0.5 * i, -1.0, 2.0], [0, 1, i % 2], 3) for i in range(4)],
+                                  "case_id long, dataset_id int, image array<double>, seg array<int>, n_voxels long")
+    models = spark.createDataFrame([(r, t, [0.1 * r, 0.2, -0.3, 0.4]) for r in range(3) for t in ("a", "b")], "run_id long, tag string, w array<double>")
+    plans = spark.createDataFrame([(r, 7, 1, 1) for r in range(3)], "run_id long, dataset_id int, C int, K int")
+    one, many = ({(r.run_id, r.tag, r.param_id): r.grad for r in model.gradient(models, plans, cases, models_a_list=n).collect()} for n in (64, 4))
+    assert len(one) == 3 * 2 * 4 and one.keys() == many.keys()
+    assert np.allclose([one[k] for k in one], [many[k] for k in one], atol=1e-12)
+
+
 def test_adamw_update_formula(spark):
     state = spark.createDataFrame([(1, "t", 0, 0.5, 0.1, 0.01, 50, 3, None)],
                                   "run_id long, tag string, param_id int, weight double, m double, v double, "
