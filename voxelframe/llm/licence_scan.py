@@ -1,19 +1,21 @@
 """Licence notices in texts, with DataFrame operations only.
 
-Lines and paragraphs are normalised to lower-case words and compared with licence templates by the
-Dice coefficient of their word bigrams: twice the shared bigrams over the bigrams of both. A
-passage much shorter or longer than a template can't reach the wanted value, so the sizes alone rule
-out most pairs before any bigram is made.
+Texts are normalised to lower-case words, and windows of them are compared with licence templates by
+the Dice coefficient of their word bigrams: twice the shared bigrams over the bigrams of both. Only
+bigrams that a template has can begin or end its best window, so the few places where they stand are
+all that is looked at.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices and characteristic paragraphs of common licences, by SPDX identifier.
+#: Notices and characteristic paragraphs of common licences, by SPDX identifier. Every notice must hold the
+#: parts in braces, if there are any.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -46,6 +48,11 @@ def bigrams(text: str) -> list[str]:
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def marks(template: str) -> list[str]:
+    """Bigrams of the parts in braces."""
+    return [p for part in re.findall(r"\{(.*?)\}", template) for p in bigrams(part)]
+
+
 def anchor_words(pairs: list[str], least: float) -> set[str]:
     """Words of which every passage that reaches ``least`` has one.
 
@@ -61,40 +68,58 @@ def anchor_words(pairs: list[str], least: float) -> set[str]:
     return chosen
 
 
-def _normal(text: Column) -> Column:
-    """Lower-case words of letters and digits with single blanks; line ends stay."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " "), r" ?\n ?", "\n")
+def _find(words: Column, table: Column, known: list[str], least: float) -> Column:
+    """Notices in an array of words: windows that reach ``least``, the best of those that overlap.
+
+    A window starts and ends with bigrams of its template and holds the template's marks. The best has the
+    most shared bigrams after those of one side only are taken off.
+    """
+    named = lambda value, then: F.get(F.transform(F.array(value), then), F.lit(0))  # a one-row transform names a value that is used often
+    pairs = F.transform(words, lambda w, i: F.struct(i.alias("at"), F.concat_ws(" ", w, F.get(words, i + 1)).alias("pair")))
+
+    def window(rest: Column, t: Column, x: Column, i: Column) -> Column:
+        start, size = F.get(rest, F.lit(0))["at"], F.size(t["bigrams"])
+        return named(F.struct(F.least(i + 1, size).alias("shared"), (x["at"] - start + 1 + size).alias("both")), lambda n: F.when(
+            2 * n["shared"] >= least * n["both"], F.struct((3 * n["shared"] - n["both"]).alias("rank"), (2 * n["shared"] / n["both"]).alias("dice"),
+                                                           t["licence"].alias("licence"), start.alias("start"), x["at"].alias("end"))))
 
+    def from_first(rest: Column, t: Column) -> Column:
+        marks_at = F.transform(t["marks"], lambda m: F.array_position(rest["pair"], m))
+        return named(marks_at, lambda at: F.when(~F.array_contains(at, 0), named(F.coalesce(F.array_max(at), F.lit(0)), lambda need: F.array_max(
+            F.transform(rest, lambda x, i: F.when(i + 1 >= need, window(rest, t, x, i)))))))
 
-def _best(passage: Column, table: Column, least: float) -> Column:
-    """The licence with the largest Dice coefficient among templates of a possible size."""
-    words = lambda then: F.get(F.transform(F.array(F.split(F.trim(passage), " ")), then), F.lit(0))  # a one-row transform names a value that is used often
-    pairs = words(lambda w: F.when(F.size(w) > 1, F.transform(F.sequence(F.lit(1), F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i - 1), F.get(w, i)))))
+    def of_template(own: Column, t: Column) -> Column:
+        best = F.transform(own, lambda x, i: F.when(F.get(own, i + t["fewest"] - 1)["at"] - x["at"] < t["longest"],
+                                                    named(F.slice(own, i + 1, t["longest"]), lambda rest: from_first(rest, t))))
+        beaten = lambda x, other: F.coalesce(other["rank"] > x["rank"], F.lit(False))
+        return named(best, lambda b: F.filter(b, lambda x, i: x.isNotNull() & ~beaten(x, F.get(b, i - 1)) & ~beaten(x, F.get(b, i + 1))))
 
-    def of(p: Column) -> Column:
-        possible = F.filter(table, lambda t: 2 * F.least(F.size(p), F.size(t["bigrams"])) >= least * (F.size(p) + F.size(t["bigrams"])))
-        return F.array_max(F.transform(possible, lambda t: F.struct(
-            (2 * F.least(F.size(F.filter(p, lambda b: F.array_contains(t["bigrams"], b))), F.size(t["bigrams"])) / (F.size(p) + F.size(t["bigrams"]))).alias("dice"),
-            t["licence"].alias("licence"), passage.alias("passage"))))
+    def of(hits: Column) -> Column:
+        possible = F.filter(table, lambda t: (F.size(hits) >= t["fewest"]) & (F.size(F.array_except(t["marks"], hits["pair"])) == 0))
+        windows = F.flatten(F.transform(possible, lambda t: named(F.filter(hits, lambda x: F.array_contains(t["bigrams"], x["pair"])), lambda own: of_template(own, t))))
+        return named(F.sort_array(windows, asc=False), lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), lambda kept, x: F.when(
+            F.exists(kept, lambda k: (k["start"] <= x["end"]) & (x["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(x)))))
 
-    return F.get(F.transform(F.array(F.coalesce(pairs, F.array().cast("array<string>"))), of), F.lit(0))
+    return F.array_distinct(F.transform(named(F.filter(pairs, lambda x: x["pair"].isin(known)), of), lambda x: F.struct(
+        x["dice"].alias("dice"), x["licence"].alias("licence"), F.array_join(F.slice(words, x["start"] + 1, x["end"] - x["start"] + 2), " ").alias("passage"))))
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """(id, notices): for each row of ``docs`` its distinct passages that reach ``least``.
 
-    A notice is (dice, licence, passage), with the best licence of the passage; ties go to the name that
-    sorts last. Passages are lines, and paragraphs as one line. Null and empty texts have no notices;
-    repeated rows are scanned each and other columns are not read.
+    A notice is (dice, licence, passage). Passages are runs of words anywhere in the text, over line
+    ends as well, and don't overlap; ties go to the name that sorts last. Null and empty texts have no
+    notices; repeated rows are scanned each and other columns are not read.
     """
-    known = [(name, bigrams(t)) for name, t in templates]
-    anchors = "|".join(sorted(set().union(*(anchor_words(b, least) for _, b in known))))
-    table = F.array(*(F.struct(F.lit(n).alias("licence"), F.array(*map(F.lit, b)).alias("bigrams")) for n, b in known))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    normal = _normal(text)
-    passages = F.array_distinct(F.concat(F.split(normal, "\n"), F.transform(F.split(normal, "\n{2,}"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))))
-    anchored = rf"(?<![a-z])(?:{anchors})"
-    found = F.filter(F.transform(F.filter(passages, lambda p: p.rlike(anchored)), lambda p: _best(p, table, least)), lambda x: x["dice"] >= least)
+    split = lambda pairs: F.split(F.lit("|".join(pairs)), r"\|") if pairs else F.array().cast("array<string>")
+    known = [(name, bigrams(t), marks(t)) for name, t in templates]
+    anchors = "|".join(sorted(set().union(*(anchor_words(m, 1.0) if m else anchor_words(b, least) for _, b, m in known))))
+    share = least / (2 - least)  # of a template's bigrams, the fewest that a window needs; its inverse bounds the window's length
+    table = F.array(*(F.struct(F.lit(n).alias("licence"), split(b).alias("bigrams"), split(m).alias("marks"), F.lit(math.ceil(len(b) * share - 1e-9)).alias("fewest"),
+                               F.lit(math.floor(len(b) / share + 1e-9)).alias("longest")) for n, b, m in known))
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    words = F.split(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " ")), " ")
+    found = F.get(F.transform(F.array(words), lambda w: _find(w, table, sorted({p for _, b, _ in known for p in b}), least)), F.lit(0))
     none = F.array().cast("array<struct<dice:double,licence:string,passage:string>>")
-    return docs.select(F.col(id_col), F.when(F.lower(text).rlike(anchored), found).otherwise(none).alias("notices"))
+    return docs.select(F.col(id_col), F.when(text.rlike(rf"(?<![a-z])(?:{anchors})(?![a-z])"), found).otherwise(none).alias("notices"))
