@@ -14,25 +14,46 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices and characteristic paragraphs of common licences, by SPDX identifier. Every notice must hold the
-#: parts in braces, if there are any.
+#: Parts of a Creative Commons licence's identifier, and how its full name writes them.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+_COMMONS_NOTICES = [
+    "Licensed under {{CC {part} {version}}}.",
+    "This work is licensed under {{CC {part} {version}}}.",
+    "Licensed under the Creative Commons {{{name} {version}}} License.",
+    "This work is licensed under a Creative Commons {{{name} {version}}} {scope} License.",
+]
+
+#: GNU licences: identifier, kind and version.
+_GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+_GNU_NOTICES = [
+    "This work is licensed under the {{GNU {kind}}} Public License, {{version {version}}}.",
+    "Licensed under the {{GNU {kind}}} Public {{License v{version}}}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {kind}}} Public License as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {kind}}} Public License, {{version {version}}}, as published by the Free Software Foundation.",
+]
+
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+
+#: Notices and characteristic paragraphs of common licences, by SPDX identifier. Parts in braces tell a
+#: licence from its siblings: a passage without them is none of its notices.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Licensed under the {Apache License}, Version {2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD-2-Clause", "Licensed under the {BSD 2-Clause} License."),
+    ("BSD-2-Clause", _BSD + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the {distribution. THIS SOFTWARE} IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
+    ("BSD-3-Clause", _BSD),
+    ("BSD-3-Clause", "Licensed under the {BSD 3-Clause} License."),
+    *((f"CC-{part}-{version}", notice.format(part=part, name=name if version == "4.0" else name.replace("Derivatives", "Derivs"), version=version, scope=scope))
+      for part, name in _COMMONS.items() for version, scope in _COMMONS_VERSIONS.items() for notice in _COMMONS_NOTICES),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((licence, notice.format(kind=kind, version=version)) for licence, kind, version in _GNU for notice in _GNU_NOTICES),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
