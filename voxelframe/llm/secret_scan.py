@@ -24,15 +24,16 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Hexadecimal digits of 128, 160, 224, 256, 384 and 512 bits.
-_DIGEST_SIZES = (32, 40, 56, 64, 96, 128)
+#: Hexadecimal digits of 64, 128, 160, 224, 256, 384 and 512 bits.
+_DIGEST_SIZES = (16, 32, 40, 56, 64, 96, 128)
 _DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 #: Words in one case or capitalised, each with a number after it or not, joined by marks.
 _NAME = re.compile(r"[/_=+-]*((([A-Z]?[a-z]+|[A-Z]+)[0-9]*|[0-9]+)([/_=+-]+|$))+")
+_WORD = re.compile(r"[A-Za-z]{4,}")
 
 #: How tiktoken splits text before it looks up the ranks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,8 +46,23 @@ def _vocabulary(ranks: bytes) -> tiktoken.Encoding:
 
 
 def is_known(string: str) -> bool:
-    """True for digests, UUIDs and names, which are no secrets though they may look random."""
-    return bool(len(string) in _DIGEST_SIZES and _DIGEST.fullmatch(string) or _UUID.fullmatch(string) or _NAME.fullmatch(string))
+    """True for digests and UUIDs, which are no secrets though they look random."""
+    return bool(len(string) in _DIGEST_SIZES and _DIGEST.fullmatch(string) or _UUID.fullmatch(string))
+
+
+def is_random(string: str, vocabulary: tiktoken.Encoding, chars_a_token: float) -> bool:
+    """True if the vocabulary writes ``string`` with fewer than ``chars_a_token`` characters per token.
+
+    Numbers, marks and abbreviations take many tokens in harmless names too, so a name is judged by its
+    longer words, and is not random if they are less than half of it.
+    """
+    if len(string) >= chars_a_token * len(vocabulary.encode_ordinary(string)):
+        return False
+    if not _NAME.fullmatch(string):
+        return True
+    words = _WORD.findall(string)
+    size = sum(map(len, words))
+    return 2 * size >= len(string) and size < chars_a_token * sum(len(vocabulary.encode_ordinary(w)) for w in words)
 
 
 def find_secrets(text: str | None, vocabulary: tiktoken.Encoding, chars_a_token: float = 2.0) -> list[tuple[str, int, int]]:
@@ -54,9 +70,8 @@ def find_secrets(text: str | None, vocabulary: tiktoken.Encoding, chars_a_token:
 
     ``assign``: a password, secret, token or API key given a value of 8 characters or more;
     ``access``: an access key id of 16 characters or more; ``hex``: 32 or more lower-case hexadecimal
-    digits; ``random``: a string of 20 characters or more with letters and digits that the
-    vocabulary writes with fewer than ``chars_a_token`` characters per token and that is not known
-    to be harmless and not part of another span.
+    digits; ``random``: a string of 16 characters or more with letters that ``is_random`` by
+    ``chars_a_token`` and that is not known to be harmless and not part of another span.
     """
     if not text:
         return []
@@ -69,7 +84,7 @@ def find_secrets(text: str | None, vocabulary: tiktoken.Encoding, chars_a_token:
     for m in _STRING.finditer(text):
         a, b = m.span()
         if not is_known(m[0]) and not any(x < b and a < y for _, x, y in spans):
-            if b - a < chars_a_token * len(vocabulary.encode_ordinary(m[0])):
+            if is_random(m[0], vocabulary, chars_a_token):
                 spans.append(("random", a, b))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
