@@ -182,6 +182,15 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 4, most: int = 1
     return dealt.select("block", "group", "code").mapInArrow(walk, "a long, b long")
 
 
+def _sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """(id, fingerprint) for each row, and (fingerprint, least, root) with its smallest id and the set it is linked to."""
+    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
+    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
+    roots = connected_components(fingerprint_links(nodes.select("fingerprint"), distance))
+    return prints, nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                     distance: int = 4) -> DataFrame:
     """(id, fingerprint, component_id) for each row of ``docs``.
@@ -190,11 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``distance`` bits. Null and empty texts have fingerprint 0 and are linked like any other; rows
     with a repeated or null id are kept, null never being the smallest id. Other columns are not read.
     """
-    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
-    roots = connected_components(fingerprint_links(nodes.select("fingerprint"), distance))
-    grouped = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    prints, grouped = _sets(docs, id_col, text_col, shingle_words, distance)
     smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     of = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(of, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
@@ -204,14 +209,21 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 distance: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest id.
 
-    All columns are kept. If that id repeats, one of its rows stays; a group whose ids are all null
-    keeps one row as well.
+    All columns are kept. If that id repeats in the group, one of its rows stays; a group whose ids are
+    all null keeps one row as well. Groups that share an id keep a row each.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, distance).withColumnRenamed(id_col, "kept_id")
-    kept = cut_lineage(found.filter(F.col("kept_id").eqNullSafe(F.col("component_id"))).groupBy("kept_id").agg(F.count("*").alias("times")))
-    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(kept, F.col("id").eqNullSafe(F.col("kept_id")))
-    once = rows.filter("times = 1")
-    if kept.filter("times > 1").isEmpty():
-        return once.select("row.*")
-    again = rows.filter("times > 1").groupBy("id").agg(F.any_value("row").alias("row"))
-    return once.select("row.*").union(again.select("row.*"))
+    prints, grouped = _sets(docs, id_col, text_col, shingle_words, distance)
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("least").isNull(), "least", "fingerprint")).alias("first"))
+    times = prints.groupBy(F.col("id").alias("any_id")).agg(F.count("*").alias("times"))
+    kept = first.select(F.col("first.least").alias("kept_id"), F.col("first.fingerprint").alias("kept_print"))
+    kept = cut_lineage(kept.join(times, F.col("kept_id").eqNullSafe(F.col("any_id"))).drop("any_id"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("its_text"), F.struct("*").alias("row"))
+    same_id = F.col("id").eqNullSafe(F.col("kept_id"))
+    once = rows.join(kept.filter("times = 1"), same_id).select("row.*")
+    repeated = kept.filter("times > 1")
+    if repeated.isEmpty():
+        return once
+    # an id that repeats doesn't tell its rows apart, so their fingerprints are taken again
+    again = rows.join(repeated.select("kept_id"), same_id, "left_semi").withColumn("print", fingerprint(F.col("its_text"), shingle_words))
+    again = again.join(repeated, same_id & (F.col("print") == F.col("kept_print"))).groupBy("kept_print").agg(F.any_value("row").alias("row"))
+    return once.union(again.select("row.*"))
