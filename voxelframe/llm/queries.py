@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.llm import (exact_search, learned_partitions, licence_scan, quality_rules, secret_scan, sentencepiece_codec, sharding, simhash,
-                            source_mix, token_files)
+from voxelframe.llm import (exact_search, learned_partitions, licence_scan, prefix_bpe, quality_rules, secret_scan, sentencepiece_codec, sharding, simhash,
+                            source_mix, target_resampling, token_files, zone_clusters)
 from voxelframe.llm.tables import read
 from voxelframe.session import new_output_path
 
@@ -91,3 +91,22 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = new_output_path(spark, "tokens")
     token_files.write_tokens(read(spark, root, "documents"), path, token_files.read_vocabulary(), END_ID)
     return token_files.read_tokens(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector, after three rounds, with the squared distances summed up."""
+    return zone_clusters.cluster(read(spark, root, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(zone_clusters.centroid_text(F.col("centroid")).cast("binary"), 256).alias("centroid_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's weight towards the words of the benchmark, and the rank of those drawn by it."""
+    return target_resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def document_byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
+    ranks = prefix_bpe.read_ranks()
+    found = prefix_bpe.encode(read(spark, root, "documents"), ranks)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(prefix_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
