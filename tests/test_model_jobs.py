@@ -65,15 +65,15 @@ def test_training_history_and_final_validation(spark, data_dir):
 
 def test_interrupted_training_goes_on_as_if_unbroken(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
-    whole = modelling.train_segmenter(spark, root, 2, 2, f"{scratch}/whole").toPandas().set_index(["run_id", "epoch"]).sort_index()
-    modelling.train_segmenter(spark, root, 1, 2, f"{scratch}/parts")
-    parts = modelling.train_segmenter(spark, root, 2, 2, f"{scratch}/parts").toPandas().set_index(["run_id", "epoch"]).sort_index()
+    whole = modelling.train_segmenter(spark, root, 3, 40, out=f"{scratch}/whole").toPandas().set_index(["run_id", "epoch"]).sort_index()
+    modelling.train_segmenter(spark, root, 1, 40, out=f"{scratch}/parts")
+    parts = modelling.train_segmenter(spark, root, 3, 40, out=f"{scratch}/parts").toPandas().set_index(["run_id", "epoch"]).sort_index()
     assert len(whole) and whole.index.equals(parts.index)
     assert np.allclose(whole, parts, rtol=1e-9, equal_nan=True)
     loss = whole["train_loss"].unstack("epoch")
-    assert (loss[1] < loss[0]).all()
-    saved = [spark.read.parquet(f"{scratch}/{p}/weights").where("epoch = 1").orderBy("run_id", "param_id").toPandas()["weight"] for p in ("whole", "parts")]
-    assert np.allclose(*saved, rtol=1e-9) and saved[0].abs().max() > 0
+    assert (loss[1] < loss[0]).all() and (loss[2] < loss[1]).all()
+    saved = [spark.read.parquet(f"{scratch}/{p}/checkpoints").where("tag = 'checkpoint_final'").orderBy("run_id", "param_id").toPandas() for p in ("whole", "parts")]
+    assert np.allclose(*(s["weight"] for s in saved), rtol=1e-9) and saved[0]["weight"].abs().max() > 0 and set(saved[0]["epoch"]) == {2}
 
 
 def test_a_case_drawn_often_is_cropped_once_per_draw(spark):

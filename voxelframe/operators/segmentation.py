@@ -179,14 +179,18 @@ def case_intensity_profile(valid: DataFrame) -> DataFrame:
                     "nan_values").dropDuplicates(["case_id", "channel"])
 
 
+def with_softmax(scored_probs: DataFrame) -> DataFrame:
+    """Predictions that kept a probability for each label 0..K and voxel, with K."""
+    s = scored_probs.where(F.col("probs").isNotNull()).withColumn("K", F.size(F.filter("declared", lambda l: l != 0)))
+    return s.where(F.size("probs") == (F.col("K") + 1) * F.col("n_voxels"))
+
+
 def segmentation_loss(scored_probs: DataFrame, eps: float = 1e-12) -> DataFrame:
     """Per run: mean cross-entropy of the kept softmax values plus 1 - soft Dice over foreground
     labels, pooled over every used voxel of the run's cases.
 
     Per case the sums are array folds (no voxel explode); only (run, label) partial sums move."""
-    k_fg = F.size(F.filter("declared", lambda l: l != 0))
-    s = scored_probs.where(F.col("probs").isNotNull()).withColumn("K", k_fg)
-    s = s.where(F.size("probs") == (F.col("K") + 1) * F.col("n_voxels"))
+    s = with_softmax(scored_probs)
     n = F.col("n_voxels").cast("int")
     idx = F.sequence(F.lit(0), n - 1)
     ce = F.aggregate(idx, F.lit(0.0), lambda a, v: a - F.log(F.greatest(

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelframe.operators import ensemble, lesions
 from voxelframe.operators import segmentation as seg
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog
@@ -87,3 +88,15 @@ def prediction_coverage(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_cases(spark: SparkSession, root: str) -> DataFrame:
     """Invalid case deliveries, once per case, with the first failed check."""
     return cs.quarantined_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"))
+
+
+def choose_postprocessing(spark: SparkSession, root: str) -> DataFrame:
+    return lesions.choose_postprocessing(_scored(spark, root))
+
+
+def lesion_detection(spark: SparkSession, root: str) -> DataFrame:
+    return lesions.lesion_detection(_scored(spark, root))
+
+
+def find_best_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    return ensemble.find_best_ensemble(_scored(spark, root, with_probs=True), read_table(spark, root, "runs"), _class_sets(spark, root))

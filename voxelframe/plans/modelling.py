@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.operators import model, sampling
+from voxelframe.operators import checkpoints, history, model, sampling, training, validation
 from voxelframe.operators import segmentation as seg
+from voxelframe.plans import launch
 from voxelframe.session import cut_lineage, new_output_path
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog, sinks
@@ -123,91 +124,147 @@ def stitch_tiles(spark: SparkSession, root: str, tag: str = "checkpoint_final")
 
 
 def _zeros(plans: DataFrame) -> DataFrame:
-    n = (F.col("C") + 1) * (F.col("K") + 1)
-    return plans.select("run_id", F.explode(F.sequence(F.lit(0), n - 1)).alias("param_id")).select(
-        "run_id", "param_id", F.lit(0.0).alias("weight"), F.lit(0.0).alias("m"), F.lit(0.0).alias("v"),
-        F.lit(0).cast("bigint").alias("step"))
-
-
-HISTORY_SCHEMA = "run_id bigint, train_loss double, mean_fg_dice double, epoch int"
-WEIGHTS_SCHEMA = "run_id bigint, param_id int, weight double, m double, v double, step bigint, epoch int"
-
-
-def _train(spark, root, plans: DataFrame, start: DataFrame, steps_per_epoch: int, out: str) -> DataFrame:
-    """Train every run of ``plans`` for its ``num_epochs`` and return the history of all epochs.
-
-    Each epoch's history and then its weights are written under ``out``; if weights are there already,
-    training goes on after their last epoch."""
-    weights, history = f"{out}/weights", f"{out}/history"
-    plans = cut_lineage(plans.select("run_id", "dataset_id", "C", "K", "fold", "num_epochs"))
-    state, first = start, 0
-    if sinks.exists(spark, weights):
-        saved = spark.read.schema(WEIGHTS_SCHEMA).parquet(weights)
-        last = saved.agg(F.max("epoch")).first()[0]
-        if last is not None:
-            state, first = cut_lineage(saved.where(F.col("epoch") == last).drop("epoch")), last + 1
-    cases = _valid_cases(spark, root, ("image", "seg"), True).persist(StorageLevel.MEMORY_AND_DISK)
-    for epoch in range(first, plans.agg(F.max("num_epochs")).first()[0] or 0):
-        result, state = model.train_epoch(state, plans.where(F.col("num_epochs") > epoch), cases, steps_per_epoch)
-        for table, path in ((result, history), (state, weights)):
-            sinks.write_partitions(table.withColumn("epoch", F.lit(epoch)), path, ["epoch"])
+    """Fresh states: zero weights and moments at step 0, before epoch 0."""
+    zeros = F.array_repeat(F.lit(0.0), ((F.col("C") + 1) * (F.col("K") + 1)).cast("int"))
+    return plans.select("run_id", F.lit(-1).alias("epoch"), zeros.alias("w"), zeros.alias("m"), zeros.alias("v"), F.lit(0).cast("bigint").alias("step"))
+
+
+def _train(spark: SparkSession, root: str, plans: DataFrame, start: DataFrame, steps: int, batch_size: int, seed: int, out: str,
+           until: int | None = None, epochs_a_job: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Train every run of ``plans`` from its state in ``start`` through its last epoch, or the one before ``until``.
+
+    Under ``out``, ``epochs`` holds the state after every epoch, ``metric_log`` its losses and Dice, and
+    ``checkpoints`` what the runs' checkpoint policy keeps. A call with an ``out`` that has epochs goes on
+    after them. Returns the newest state of each run, and the runs that can't be trained with the reason."""
+    epochs_at, log_at = f"{out}/epochs", f"{out}/metric_log"
+    plans = plans.join(start.select("run_id", F.size("w").alias("size")), "run_id")
+    folds = sampling.assign_folds(plans, _valid_cases(spark, root, (), True)).where(F.col("split") == "train").select("run_id", "case_id")
+    pairs = cut_lineage(folds)
+    reason = F.when(F.col("size") != (F.col("C") + 1) * (F.col("K") + 1), F.lit("weights_do_not_fit")).when(F.col("some").isNull(), F.lit("no_training_cases"))
+    plans = cut_lineage(plans.join(pairs.select("run_id", F.lit(True).alias("some")).distinct(), "run_id", "left").withColumn("reason", reason))
+    able, unable = plans.where(F.col("reason").isNull()), plans.where(F.col("reason").isNotNull()).select("run_id", "reason")
+    start, last = cut_lineage(start.join(able.select("run_id"), "run_id", "left_semi")), F.col("num_epochs") if until is None else F.least("num_epochs", F.lit(until))
+    saved = lambda: spark.read.schema(training.EPOCH_SCHEMA).parquet(epochs_at) if sinks.exists(spark, epochs_at) else spark.createDataFrame([], training.EPOCH_SCHEMA)
+
+    def newest() -> DataFrame:
+        rows = start.unionByName(saved().select(start.columns))
+        return rows.groupBy("run_id").agg(F.max_by(F.struct(*start.columns[1:]), "epoch").alias("s")).select("run_id", "s.*")
+
+    cases = _valid_cases(spark, root, ("shape", "image", "seg"), True).persist(StorageLevel.MEMORY_AND_DISK)
+    classes = catalog.class_sets(read_table(spark, root, "dataset_files"))
+    while True:
+        now = cut_lineage(newest())
+        next_epoch = F.col("epoch") + 1
+        todo = able.join(now.select("run_id", "epoch"), "run_id").where(next_epoch < last)
+        todo = cut_lineage(todo.withColumn("epochs", F.sequence(next_epoch, F.least(last - 1, F.col("epoch") + epochs_a_job))).drop("epoch"))
+        if not todo.isEmpty():
+            training.train_epochs(now.join(todo.select("run_id"), "run_id", "left_semi"), todo, pairs.join(todo.select("run_id"), "run_id", "left_semi"),
+                                  cases, steps, batch_size, seed).write.mode("append").parquet(epochs_at)
+        fresh = saved()
+        if sinks.exists(spark, log_at):  # epochs that an interrupted call has trained but not validated are among the fresh ones
+            fresh = fresh.join(sinks.read_metric_log(spark, log_at).where("metric = 'val_loss'").select("run_id", "epoch"), ["run_id", "epoch"], "left_anti")
+        fresh = cut_lineage(fresh)
+        if not fresh.isEmpty():
+            summary = training.validate_epochs(fresh, able, cases, classes)
+            names = {"train_loss": "train_loss", "epoch_start": "started", "epoch_end": "ended"}
+            rest = fresh.select("run_id", "epoch", F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for m, c in names.items()))).alias("r"))
+            rest = rest.select("run_id", "epoch", "r.metric", F.lit(None).cast("int").alias("class_id"), "r.value", F.localtimestamp().cast("timestamp_ntz").alias("logged_at"))
+            sinks.append_metrics(spark, validation.metric_rows(summary).unionByName(rest), log_at)
+        if todo.isEmpty():
+            break
     cases.unpersist()
-    if not sinks.exists(spark, history):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history).select("run_id", "epoch", "train_loss", "mean_fg_dice")
-
-
-def _planned_epochs(spark, root, plans: DataFrame, epochs: int | None) -> DataFrame:
-    """``plans`` of runs that start afresh and train, with the epochs that each asks for, or ``epochs`` for all."""
-    runs = read_table(spark, root, "runs").where(~F.coalesce("validation_only", F.lit(False)) & ~F.coalesce("continue_training", F.lit(False)))
-    asked = runs.select("run_id", (F.col("num_epochs") if epochs is None else F.lit(epochs)).alias("num_epochs"))
-    return plans.select("run_id", "dataset_id", "C", "K", "fold").join(asked, "run_id")
-
-
-def train_segmenter(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250,
+    if sinks.exists(spark, log_at):
+        history = sinks.read_metric_log(spark, log_at).where("metric = 'mean_fg_dice'").select("run_id", "epoch", F.col("value").alias("mean_fg_dice"))
+        kept = training.saved_tags(history, able)
+        state = training.state_rows(saved()).join(kept.select("run_id", "epoch", "tag", F.col("ema").alias("best_ema")), ["run_id", "epoch"])
+        sinks.write_partitions(state.select(*sinks.MODEL_COLUMNS), f"{out}/checkpoints", ["run_id"])
+    return newest(), unable
+
+
+def _history(spark: SparkSession, out: str) -> DataFrame:
+    """Losses and mean Dice of every epoch in a training's metric log."""
+    if not sinks.exists(spark, f"{out}/metric_log"):
+        return spark.createDataFrame([], "run_id bigint, epoch int, train_loss double, val_loss double, mean_fg_dice double")
+    return history.progress_series(sinks.read_metric_log(spark, f"{out}/metric_log")).select("run_id", "epoch", "train_loss", "val_loss", "mean_fg_dice")
+
+
+def _training_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose dataset, fold and patch size are known, with their epochs and checkpoint settings."""
+    runs = read_table(spark, root, "runs").select("run_id", "num_epochs", "save_every", F.coalesce("disable_checkpointing", F.lit(False)).alias("disabled"),
+                                                  "continue_training", "validation_only", F.lit(None).cast("double").alias("best_ema"))
+    p = _fold_plans(spark, root).where(F.col("patch_size").isNotNull())
+    return p.select("run_id", "dataset_id", "C", "K", "fold", "patch_size", "world_size", "problems", "pretrained_tag").join(runs, "run_id")
+
+
+def resume_training(spark: SparkSession, root: str, steps_per_epoch: int = 250, batch_size: int = 4, seed: int = 0, out: str | None = None,
+                    until: int | None = None) -> DataFrame:
+    """Train every run that asks to go on from its checkpoint through its last epoch and return the state after it.
+
+    Each epoch is validated and logged, and checkpoints are kept by the run's policy, all under ``out``,
+    from where an interrupted call goes on. ``left_out`` there lists continuing runs that aren't trained,
+    with the reason. ``until`` stops before that epoch."""
+    out = out or new_output_path(spark, "resumed_training")
+    runs, log = read_table(spark, root, "runs"), read_table(spark, root, "checkpoint_log")
+    asked = launch.launch_plan(spark, root).where(F.col("mode") == "continue")
+    loaded = checkpoints.load_resume_state(runs, log, read_table(spark, root, "model_state"))
+    loaded = cut_lineage(loaded.join(asked.where("runnable").select("run_id"), "run_id", "left_semi"))
+    best = loaded.groupBy("run_id").agg(F.max("best_ema").alias("best_ema"))
+    plans = _training_plans(spark, root).drop("best_ema").join(best, "run_id")
+    state, unable = _train(spark, root, plans, training.state_vectors(loaded, F.col("start_epoch") - 1), steps_per_epoch, batch_size, seed, out, until)
+    why = F.when(~F.col("runnable"), F.concat_ws(",", "problems")).otherwise(F.coalesce("reason", F.lit("no_saved_state")))
+    left = asked.join(unable, "run_id", "left").join(state.select("run_id"), "run_id", "left_anti")
+    sinks.write_table(left.select("run_id", why.alias("reason")), f"{out}/left_out")
+    return training.state_rows(state).select("run_id", "epoch", "param_id", "weight", "m", "v", "step")
+
+
+def train_segmenter(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250, batch_size: int = 4, seed: int = 0,
                     out: str | None = None) -> DataFrame:
-    """Train every runnable fresh-start run from zero weights; return the per-epoch history.
+    """Train every runnable run that starts afresh from zero weights; return the per-epoch history.
 
-    The weights of every epoch are kept under ``out``, from where an interrupted training goes on."""
-    p = _fold_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNull())
-    p = _planned_epochs(spark, root, p, epochs)
-    return _train(spark, root, p, _zeros(p), steps_per_epoch, out or new_output_path(spark, "training"))
+    Each run trains for the epochs that it asks for, or ``epochs``. Under ``out`` lie the states, metric log
+    and checkpoints, from where an interrupted training goes on."""
+    out = out or new_output_path(spark, "training")
+    p = _training_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNull() & ~F.coalesce("validation_only", F.lit(False)) & ~F.coalesce("continue_training", F.lit(False)))
+    p = p if epochs is None else p.withColumn("num_epochs", F.lit(epochs))
+    _train(spark, root, p, _zeros(p), steps_per_epoch, batch_size, seed, out)
+    return _history(spark, out)
 
 
-def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250,
+def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250, batch_size: int = 4, seed: int = 0,
                              out: str | None = None) -> DataFrame:
-    """Train runs that name a pretrained tag from that checkpoint's weights only (fresh moments,
-    step 0 of the warm-up schedule). Weights are kept as by ``train_segmenter``."""
-    p = _fold_plans(spark, root).where(F.col("pretrained_tag").isNotNull() & F.col("dataset_id").isNotNull())
+    """Train runs that name a pretrained tag from that checkpoint's weights only, with fresh moments and
+    warm-up; return the per-epoch history. Tables are kept under ``out`` as by ``train_segmenter``."""
+    out = out or new_output_path(spark, "finetuning")
+    p = _training_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNotNull() & ~F.coalesce("validation_only", F.lit(False)))
+    p = p if epochs is None else p.withColumn("num_epochs", F.lit(epochs))
     w = read_table(spark, root, "model_state").dropDuplicates(["run_id", "tag", "param_id"])
-    start = w.join(p.select("run_id", F.col("pretrained_tag").alias("tag")), ["run_id", "tag"]).select(
+    w = w.join(p.select("run_id", F.col("pretrained_tag").alias("tag")), ["run_id", "tag"]).select(
         "run_id", "param_id", "weight", F.lit(0.0).alias("m"), F.lit(0.0).alias("v"), F.lit(0).cast("bigint").alias("step"))
-    p = _planned_epochs(spark, root, p.join(start.select("run_id").distinct(), "run_id", "left_semi"), epochs)
-    return _train(spark, root, p, start, steps_per_epoch, out or new_output_path(spark, "finetuning"))
+    _train(spark, root, p, training.state_vectors(w, F.lit(-1)), steps_per_epoch, batch_size, seed, out)
+    return _history(spark, out)
 
 
-def cross_validation_training(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int = 250,
+def cross_validation_training(spark: SparkSession, root: str, epochs: int, steps_per_epoch: int = 250, batch_size: int = 4, seed: int = 0,
                               out: str | None = None) -> DataFrame:
-    """One model per fold 0..4 for each (dataset, configuration) that runs request; each fold's
-    best and final validation Dice. Weights are kept as by ``train_segmenter``."""
+    """One model per fold 0..4 for each dataset, configuration and plans that runs request; each fold's
+    best and final validation Dice. Tables are kept under ``out`` as by ``train_segmenter``."""
+    out = out or new_output_path(spark, "cross_validation")
     p = _run_plans(spark, root).where(F.col("dataset_id").isNotNull() & F.col("patch_size").isNotNull())
-    runs = read_table(spark, root, "runs").select("run_id", "configuration")
-    combos = p.join(runs, "run_id").select("dataset_id", "configuration", "C", "K").distinct()
+    runs = read_table(spark, root, "runs").select("run_id", "configuration", "plans")
+    what = ["dataset_id", "configuration", "plans"]
+    combos = p.join(runs, "run_id").groupBy(*what, "C", "K", "patch_size").agg(F.max("world_size").alias("world_size"))
     jobs = combos.select("*", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("fold_no"))
-    jobs = jobs.withColumn("run_id", F.xxhash64("dataset_id", "configuration", "fold_no")).withColumn(
-        "fold", F.col("fold_no").cast("string")).withColumn("num_epochs", F.lit(epochs))
-    hist = _train(spark, root, jobs, _zeros(jobs), steps_per_epoch, out or new_output_path(spark, "cross_validation"))
-    g = hist.groupBy("run_id").agg(F.max("mean_fg_dice").alias("best_dice"),
-                                   F.max_by("mean_fg_dice", "epoch").alias("final_dice"))
+    jobs = cut_lineage(jobs.withColumn("run_id", F.xxhash64(*what, "fold_no")).withColumn("fold", F.col("fold_no").cast("string")))
+    settings = {"num_epochs": F.lit(epochs), "save_every": F.lit(epochs), "disabled": F.lit(False), "best_ema": F.lit(None).cast("double")}
+    _train(spark, root, jobs.withColumns(settings), _zeros(jobs), steps_per_epoch, batch_size, seed, out)
+    g = _history(spark, out).groupBy("run_id").agg(F.max("mean_fg_dice").alias("best_dice"), F.max_by("mean_fg_dice", "epoch").alias("final_dice"))
     # every requested fold keeps a row; a fold whose split leaves no training case has no Dice
-    out = jobs.select("run_id", "dataset_id", "configuration", "fold_no").join(g, "run_id", "left")
-    return out.select("dataset_id", "configuration", F.col("fold_no").alias("fold"), "best_dice", "final_dice")
+    return jobs.join(g, "run_id", "left").select(*what, F.col("fold_no").alias("fold"), "best_dice", "final_dice")
 
 
 def final_case_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score each run's validation cases with its chosen checkpoint in overlapping tiles, stitch,
     write the predictions and report Dice per run, case and class."""
-    from voxelframe.operators import checkpoints
     out = out or new_output_path(spark, "final_validation")
     runs = read_table(spark, root, "runs")
     chosen = checkpoints.resolve_run_checkpoints(runs, read_table(spark, root, "checkpoint_log"))

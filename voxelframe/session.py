@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +61,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+#: A side of a join that is sent to every task has at most this many bytes, as JSON text.
+MOST_BROADCAST_BYTES = 32 << 20
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, stored once and marked for broadcast if its measured size allows; else joins with it shuffle both sides.
+
+    The planner judges arrays by the size of their files and would rather send compressed images than a few models."""
+    df = cut_lineage(df)
+    size = df.agg(F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= MOST_BROADCAST_BYTES else df
