@@ -130,17 +130,24 @@ class Codec:
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         """Parts whose ids together are the text's; each stands for itself with one blank before it."""
-        if self.cut and not pc.any(pc.match_substring_regex(texts, "^ |  | $")).as_py():
+        if self.cut and not pc.any(pc.match_substring_regex(texts, f"^ |  | $|{BLANK}")).as_py():
             return pc.split_pattern(texts, " ")
-        return pa.array([[p[1:] for p in re.findall(" +[^ ]+", f" {t}")] if self.cut and t[-1:] != " " else [t] for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([[p[1:] for p in re.findall(" +[^ ]+", f" {t}")] if self.cut and t[-1:] != " " and BLANK not in t else [t] for t in texts.to_pylist()], pa.list_(pa.string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where each text's ids end, and the ids of all of them."""
-        return self.parts(texts, self._cut)
+        """Where each text's ids end, and the ids of all of them.
+
+        The first text is also encoded whole by the SentencePiece library; if its parts' ids differ, texts are no longer cut."""
+        ends, ids = self.parts(texts, self._cut)
+        if self.cut and len(texts) and self.library.encode(texts[0].as_py()) != ids[:ends[0]].tolist():
+            self.cut = False
+            return self.parts(texts, self._cut)
+        return ends, ids
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return gather(self.bytes, self.sizes, ids)[1].tobytes().decode("utf-8", "replace")[self.prefix:]
+        """The text of ``ids`` without the blank put before a text; bytes that are no UTF-8 become replacement characters."""
+        text = gather(self.bytes, self.sizes, ids)[1].tobytes().decode("utf-8", "replace")
+        return text[1:] if self.prefix and text.startswith(" ") else text
 
 
 @lru_cache(maxsize=2)
@@ -165,11 +172,11 @@ def encoded(text: Column, model: bytes, threads: int = 2) -> Column:
     return of(text)
 
 
-def decoded(ids: Column, model: bytes) -> Column:
+def decoded(ids: Column, model: bytes, threads: int = 2) -> Column:
     """The text of an array of piece ids; null for null."""
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        return pa.array((codec(model).decode(r.values.to_numpy()) if r.is_valid else None for r in lists), pa.string())
+        return pa.array((codec(model, threads).decode(r.values.to_numpy()) if r.is_valid else None for r in lists), pa.string())
     return of(ids)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelframe.llm.tables import measured
@@ -54,8 +54,8 @@ def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str =
     """(row, shard, bytes): every row of ``docs`` as a struct, with its shard and its text's bytes in UTF-8.
 
     The shards' texts hold at most ``limit`` bytes. A longer text has a shard of its own. Rows are
-    hashed by id and text; if equal rows alone exceed the limit, they are counted and dealt out to
-    numbered parts of their shard. Null and empty texts have no bytes; an empty table has no shards.
+    hashed by id and text; if rows that share both exceed the limit, they are numbered, whatever their
+    other columns hold, and dealt out to numbered parts of their shard. Null and empty texts have no bytes; an empty table has no shards.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"),
                        F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("bytes"))
@@ -69,9 +69,13 @@ def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str =
     shard = F.concat(F.lit("bits_"), F.col("prefix"))
     if leaves.filter(F.col("shard_bytes") > limit).isEmpty():
         return dealt.select("row", shard.alias("shard"), "bytes").union(alone)
-    equal = dealt.filter(F.col("shard_bytes") > limit).groupBy("row", "prefix", "bytes").agg(F.count("*").alias("times"))
-    parts = equal.select("row", "prefix", "bytes", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select(
-        "row", F.concat(shard, F.lit("_"), F.floor((F.col("copy") - 1) / F.floor(F.lit(limit) / F.col("bytes")))).alias("shard"), "bytes")
+    # no hash tells these rows apart: each task numbers its own, after those of earlier tasks
+    equal = cut_lineage(dealt.filter(F.col("shard_bytes") > limit).select("row", "prefix", "bytes", F.spark_partition_id().alias("task")))
+    held = equal.groupBy("prefix", "task").agg(F.count("*").alias("n"))
+    before = held.select("prefix", "task", (F.sum("n").over(Window.partitionBy("prefix").orderBy("task")) - F.col("n")).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("prefix", "task").orderBy("bytes")) - 1
+    parts = equal.join(measured(before), ["prefix", "task"]).select(
+        "row", F.concat(shard, F.lit("_"), F.floor(number / F.floor(F.lit(limit) / F.col("bytes")))).alias("shard"), "bytes")
     return dealt.filter(F.col("shard_bytes") <= limit).select("row", shard.alias("shard"), "bytes").union(parts).union(alone)
 
 

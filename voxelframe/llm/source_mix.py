@@ -2,13 +2,14 @@
 
 Each source gets a target number of words. A document is due target / size-of-source copies, more or
 less by its own weight: the whole copies are certain, and for the rest documents are ranked by
-random odds divided by inclusion odds. The best ranked are taken until the source's target is met.
-The cut is found in histograms of the ranking, so no source is ever sorted or gathered as a whole.
+random odds divided by inclusion odds. The best ranked are taken until the source's target is met;
+where a document no longer fits, the next ones that do go in. The cut is found in histograms of the ranking, so no source is ever sorted or gathered as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from voxelframe.llm.tables import measured
 from voxelframe.session import cut_lineage
 
+#: How often a source's ranking is gone through for documents that fit what its target still lacks.
+FILLS = 4
 _RANK_BITS, _STEP_BITS = 48, 12
 
 
@@ -61,26 +64,44 @@ def _rank(due: Column, seed: int) -> Column:
     return F.floor(q / (1 + q) * float((1 << _RANK_BITS) - 1))
 
 
-def _last_taken(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(source, last): the (rank, id) at which each source's ranked rows come nearest to its wanted words.
+def _span(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(source, first, last, taken): the stretch of each source's ranked rows that fits its wanted words, by (rank, id).
 
-    Histograms of the ranks narrow the place down to a 16-millionth of a source, whose rows are then put in order.
+    ``wanted`` has source, words and ``after``, the place behind which to look; rows with more than ``words``
+    are passed over. Histograms of the ranks narrow the end down to a 16-millionth of a source, whose rows are then put in order.
     """
-    near = wanted.select("source", "words", F.lit(0).cast("long").alias("prefix"), F.lit(0).cast("long").alias("before"))
+    place = F.struct("rank", "id")
+    able = (F.col("size") <= F.col("words")) & (F.col("after").isNull() | (place > F.col("after")))
+    near = wanted.select("source", "words", "after", F.lit(0).cast("long").alias("prefix"), F.lit(0).cast("long").alias("before"))
     shift = _RANK_BITS
     for _ in range(2):
         shift -= _STEP_BITS
-        bins = (_with_small(rows, near).filter(F.shiftright("rank", shift + _STEP_BITS) == F.col("prefix"))
-                .groupBy("source", "words", "before", F.shiftright("rank", shift).alias("bin")).agg(F.sum("size").alias("held")))
+        bins = (_with_small(rows, near).filter(able & (F.shiftright("rank", shift + _STEP_BITS) == F.col("prefix")))
+                .groupBy("source", "words", "after", "before", F.shiftright("rank", shift).alias("bin")).agg(F.sum("size").alias("held")))
         start = F.col("before") + F.sum("held").over(Window.partitionBy("source").orderBy("bin")) - F.col("held")
-        near = cut_lineage(bins.withColumn("start", start).filter("start <= words").groupBy("source", "words")
+        near = cut_lineage(bins.withColumn("start", start).filter("start <= words").groupBy("source", "words", "after")
                            .agg(F.max("bin").alias("prefix"), F.max_by("start", "bin").alias("before")))
-    order = Window.partitionBy("source").orderBy("rank", "id")
-    middle = F.col("before") + F.sum("size").over(order) - F.col("size") / 2
-    place = F.struct("rank", "id")
-    return (_with_small(rows, near).filter(F.shiftright("rank", shift) == F.col("prefix")).withColumn("fits", middle <= F.col("words"))
-            .groupBy("source", "prefix").agg(F.max(F.when(F.col("fits"), place)).alias("last"), F.min(place).alias("first"))
-            .select("source", F.coalesce("last", F.struct((F.col("first.rank") - 1).alias("rank"), F.col("first.id").alias("id"))).alias("last")))
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "id"))
+    return (_with_small(rows, near).filter(able & (F.shiftright("rank", shift) == F.col("prefix"))).withColumn("upto", upto)
+            .groupBy("source", "words", "after", "prefix", "before").agg(F.max(F.when(F.col("upto") <= F.col("words"), F.struct(place.alias("last"), "upto"))).alias("end"), F.min(place).alias("next"))
+            .select("source", F.struct(F.col("after").alias("after"), F.col("words").alias("most"), F.coalesce("end.last", F.struct((F.col("next.rank") - 1).alias("rank"), F.col("next.id").alias("id"))).alias("last")).alias("span"),
+                    F.coalesce("end.upto", "before").alias("taken")))
+
+
+def _spans(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(source, spans): stretches of each source's ranking that together come near its wanted words.
+
+    The first ends before the row that no longer fits. The next ones go on behind it with the rows that
+    fit what is missing, so that one long document at the end doesn't leave a gap of its own size.
+    """
+    none = F.lit(None).cast(rows.select(F.struct("rank", "id").alias("p")).schema["p"].dataType)
+    todo, found = cut_lineage(wanted.select("source", "words", none.alias("after"))), []
+    for _ in range(FILLS):
+        span = cut_lineage(_span(rows, todo))
+        found.append(span.select("source", "span"))
+        todo = _with_small(todo.select("source", "words"), span).select("source", (F.col("words") - F.col("taken")).alias("words"), F.col("span.last").alias("after")).filter("words >= 1")
+        todo = cut_lineage(todo)
+    return reduce(DataFrame.union, found).groupBy("source").agg(F.collect_list("span").alias("spans"))
 
 
 def _plan(docs: DataFrame, weights: Sequence[float], most_copies: float, id_col: str, source_col: str, text_col: str,
@@ -95,14 +116,16 @@ def _plan(docs: DataFrame, weights: Sequence[float], most_copies: float, id_col:
     ranked = _with_small(rows, plan).select("id", "source", "size", "target", F.floor(due).alias("whole"), _rank(due, seed).alias("rank"))
     wanted = ranked.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("whole")).alias("certain")).select(
         "source", F.greatest(F.col("target") - F.col("certain"), F.lit(0.0)).alias("words"))
-    last = _last_taken(ranked.filter(F.col("whole") < most_copies).select("id", "source", "size", "rank"), cut_lineage(wanted))
-    full = plan.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    spans = _spans(cut_lineage(ranked.filter(F.col("whole") < most_copies).select("id", "source", "size", "rank")), wanted)
+    full = plan.join(spans.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     return rows, cut_lineage(full)
 
 
 def _copies(most_copies: float, seed: int) -> Column:
     due = _due(most_copies)
-    chosen = (F.floor(due) < most_copies) & F.coalesce(F.struct(_rank(due, seed).alias("rank"), F.col("id")) <= F.col("last"), F.lit(False))
+    place = F.struct(_rank(due, seed).alias("rank"), F.col("id"))
+    inside = F.exists("spans", lambda s: (F.col("size") <= s["most"]) & (s["after"].isNull() | (place > s["after"])) & (place <= s["last"]))
+    chosen = (F.floor(due) < most_copies) & F.coalesce(inside, F.lit(False))
     return (F.floor(due) + chosen.cast("int")).cast("int")
 
 
@@ -124,6 +147,6 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int
         text_col: str = "text", weight: Column | None = None, seed: int = 11) -> DataFrame:
     """``docs`` with every row as often as ``taken_words`` takes it, in all its columns."""
     _, plan = _plan(docs, weights, most_copies, id_col, source_col, text_col, weight, seed)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                        (F.lit(1.0) if weight is None else weight.cast("double")).alias("weight"))
     return (_with_small(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), _copies(most_copies, seed))))).select("row.*")
