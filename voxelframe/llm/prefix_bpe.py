@@ -27,7 +27,7 @@ from voxelframe.llm.parts import PartEncoder, gather
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PAIRS_REMEMBERED = 1 << 21
+_PAIRS_REMEMBERED = 1 << 19
 _TAIL = 4
 
 
@@ -177,7 +177,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary({base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t})
-        self.split, self.parts = Splitter(), PartEncoder(self._pieces)
+        self.split, self.parts = Splitter(), PartEncoder(self._pieces, most=300_000)
         tokens = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
         self.bytes, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
 
