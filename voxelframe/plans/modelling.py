@@ -232,13 +232,22 @@ def train_segmenter(spark: SparkSession, root: str, epochs: int | None = None, s
 
 def finetune_from_pretrained(spark: SparkSession, root: str, epochs: int | None = None, steps_per_epoch: int = 250, batch_size: int = 4, seed: int = 0,
                              out: str | None = None) -> DataFrame:
-    """Train runs that name a pretrained tag from that checkpoint's weights only, with fresh moments and
-    warm-up; return the per-epoch history. Tables are kept under ``out`` as by ``train_segmenter``."""
+    """Train runs that name a pretrained tag from saved weights only, with fresh moments and warm-up; return
+    the per-epoch history.
+
+    The weights are the run's own under that tag or, as for a new run, those of another run on the same
+    dataset: the one with the best smoothed Dice. Tables are kept under ``out`` as by ``train_segmenter``."""
     out = out or new_output_path(spark, "finetuning")
-    p = _training_plans(spark, root).where((F.size("problems") == 0) & F.col("pretrained_tag").isNotNull() & ~F.coalesce("validation_only", F.lit(False)))
-    p = p if epochs is None else p.withColumn("num_epochs", F.lit(epochs))
-    w = read_table(spark, root, "model_state").dropDuplicates(["run_id", "tag", "param_id"])
-    w = w.join(p.select("run_id", F.col("pretrained_tag").alias("tag")), ["run_id", "tag"]).select(
+    every = _training_plans(spark, root)
+    p = every.where(F.col("pretrained_tag").isNotNull() & ~F.coalesce("continue_training", F.lit(False)) & ~F.coalesce("validation_only", F.lit(False)))
+    p = cut_lineage(p if epochs is None else p.withColumn("num_epochs", F.lit(epochs)))
+    donor = F.col("from_run")
+    saved = read_table(spark, root, "model_state").dropDuplicates(["run_id", "tag", "param_id"]).withColumnRenamed("run_id", "from_run")
+    saved = cut_lineage(saved.join(_model_dataset(spark, root).select(F.col("run_id").alias("from_run"), "dataset_id"), "from_run"))
+    offers = saved.groupBy("from_run", "tag", "dataset_id").agg(F.max("best_ema").alias("best")).join(
+        p.select("run_id", "dataset_id", F.col("pretrained_tag").alias("tag")), ["dataset_id", "tag"])
+    chosen = offers.groupBy("run_id", "tag").agg(F.min_by("from_run", F.struct(donor != F.col("run_id"), -F.coalesce("best", F.lit(-1.0)), donor)).alias("from_run"))
+    w = saved.join(chosen, ["from_run", "tag"]).select(
         "run_id", "param_id", "weight", F.lit(0.0).alias("m"), F.lit(0.0).alias("v"), F.lit(0).cast("bigint").alias("step"))
     _train(spark, root, p, training.state_vectors(w, F.lit(-1)), steps_per_epoch, batch_size, seed, out)
     return _history(spark, out)
