@@ -42,6 +42,15 @@ def unpack_case_voxels(spark: SparkSession, root: str, out: str | None = None) -
     return sinks.read_voxels(spark, out)
 
 
+def block_case_volumes(spark: SparkSession, root: str, block: tuple[int, int, int] = (8, 8, 8), out: str | None = None) -> DataFrame:
+    """Store every valid case as small 3-D blocks, of which ``sinks.read_patch`` reads those that a patch touches."""
+    out = out or new_output_path(spark, "case_blocks")
+    v = cs.valid_cases(read_table(spark, root, "cases"), read_table(spark, root, "dataset_files"), ("image", "seg"))
+    size = read_table(spark, root, "cases").agg(F.sum(4 * (F.size("image") + F.coalesce(F.size("seg"), F.lit(0))))).first()[0]
+    sinks.write_blocks(cs.case_blocks(v, block), out, size or 0)
+    return sinks.read_blocks(spark, out)
+
+
 def validation_epoch_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pool validation step counts per run and epoch into pseudo Dice and validation loss; set
     aside malformed step rows with a reason; write the summary, and its values as rows of the metric

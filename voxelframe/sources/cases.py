@@ -10,6 +10,11 @@ de-duplicated; arrays are shuffled only where an operator needs one copy of them
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,3 +104,46 @@ def case_voxels(valid: DataFrame, with_intensities: bool = True) -> DataFrame:
                            F.explode(F.transform(F.sequence(F.lit(0), size - 1), voxel)).alias("p"))
     return voxels.select("case_id", "dataset_id", "z", (F.col("p.v") / F.col("width")).cast("int").alias("y"),
                          (F.col("p.v") % F.col("width")).alias("x"), *(["p.intensities"] if with_intensities else []), "p.label", *bucket)
+
+
+BLOCK_SCHEMA = "case_id bigint, origin array<int>, size array<int>, image array<float>, seg array<int>, labels array<int>"
+#: Values held before blocks are handed on.
+_VALUES_AT_ONCE = 1 << 22
+
+
+def _cut_blocks(block: tuple[int, int, int]):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+
+        def batch() -> pa.RecordBatch:
+            case, origin, size, image, seg, labels = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(case, pa.int64()), *(pa.array(v, pa.list_(pa.int32())) for v in (origin, size)), pa.array(image, pa.list_(pa.float32()), from_pandas=False),
+                 *(pa.array(v, pa.list_(pa.int32())) for v in (seg, labels))], [f.split()[0] for f in BLOCK_SCHEMA.split(", ")])
+
+        for b in batches:
+            for i in range(b.num_rows):
+                c, *dims = (b.column(name)[i].as_py() for name in ("channels", "z", "y", "x"))
+                value = lambda name: b.column(name)[i].values.to_numpy(zero_copy_only=False)
+                image = value("image").astype(np.float32).reshape(c, *dims)
+                seg = value("seg").astype(np.int32).reshape(dims) if b.column("seg")[i].is_valid else None
+                for origin in product(*(range(0, d, s) for d, s in zip(dims, block))):
+                    size = [min(s, d - o) for o, s, d in zip(origin, block, dims)]
+                    at = tuple(slice(o, o + s) for o, s in zip(origin, size))
+                    part = None if seg is None else seg[at].ravel()
+                    rows.append((b.column("case_id")[i].as_py(), list(origin), size, image[:, *at].ravel(), part, None if part is None else np.unique(part)))
+                    held += rows[-1][3].size
+                    if held >= _VALUES_AT_ONCE:
+                        yield batch()
+                        rows, held = [], 0
+        if rows:
+            yield batch()
+    return cut
+
+
+def case_blocks(valid: DataFrame, block: tuple[int, int, int] = (8, 8, 8)) -> DataFrame:
+    """Each case as blocks that start at every multiple of ``block`` [z, y, x] and are cut off at the far borders.
+
+    ``image`` holds a block's intensities channel by channel and ``seg`` its labels, in C order; ``labels``
+    lists the distinct ones. No row holds a whole volume."""
+    return valid.select("case_id", "channels", "z", "y", "x", "image", "seg").mapInArrow(_cut_blocks(block), BLOCK_SCHEMA)
