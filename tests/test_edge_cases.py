@@ -107,3 +107,31 @@ def test_epoch_summary_as_metric_rows(spark):
     summary = spark.createDataFrame([(1, 0, [0.5, None], 0.5, 0.25)], "run_id long, epoch int, dice array<double>, mean_fg_dice double, val_loss double")
     got = {(r["metric"], r["class_id"]): r["value"] for r in validation.metric_rows(summary).collect()}
     assert math.isnan(got.pop(("dice", 2))) and got == {("val_loss", None): 0.25, ("mean_fg_dice", None): 0.5, ("dice", 1): 0.5}
+
+
+def test_a_class_that_is_gone_leaves_the_metric_log(spark, scratch):
+    from voxelframe.operators import validation
+    from voxelframe.sources import sinks
+    # made-up summaries of one epoch: first with two classes, then recomputed with one
+    schema = "run_id long, epoch int, val_loss double, mean_fg_dice double, dice array<double>"
+    for dice in ([0.5, 0.7], [0.6]):
+        summary = spark.createDataFrame([(1, 4, 0.3, 0.6, dice)], schema)
+        sinks.append_metrics(spark, validation.metric_rows(summary), f"{scratch}/log", ("val_loss", "mean_fg_dice", "dice"))
+    got = sorted((r.metric, r.class_id, r.value) for r in sinks.read_metric_log(spark, f"{scratch}/log").collect())
+    assert got == [("dice", 1, 0.6), ("mean_fg_dice", None, 0.6), ("val_loss", None, 0.3)]
+
+
+def test_the_average_of_a_very_long_run_is_an_ordered_fold(spark):
+    import random
+    from voxelframe.operators.history import smooth
+    pick = random.Random(5)
+    values = [pick.choice([None, float("nan"), pick.random()]) if pick.random() < 0.2 else pick.random() for _ in range(50_000)]
+    df = spark.createDataFrame([(1, "x", e, v) for e, v in enumerate(values)] + [(2, "y", 3, None), (2, "y", 1, 0.5)], "run_id long, tag string, epoch int, m double")
+    got = smooth(df, "m").orderBy("run_id", "epoch").collect()
+    now, best = None, None
+    for r, v in zip(got, values):
+        if v is not None and v == v:
+            now = v if now is None else 0.9 * now + (1 - 0.9) * v
+        assert r.ema == now and r.is_best == (now is not None and (best is None or now > best))
+        best = now if r.is_best else best
+    assert [(r.epoch, r.tag, r.ema, r.is_best) for r in got[50_000:]] == [(1, "y", 0.5, True), (3, "y", 0.5, False)]

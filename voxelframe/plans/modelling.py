@@ -285,7 +285,7 @@ def final_case_validation(spark: SparkSession, root: str, out: str | None = None
     preds = model.stitch_tiles(rows.where(sampling.validates("fold", "case_id")))
     preds = preds.withColumn("written_at", F.localtimestamp().cast("timestamp_ntz"))
     sinks.write_partitions(preds.select("run_id", "case_id", "pred", F.col("probs").cast("array<float>").alias("probs"),
-                                        "written_at"), f"{out}/predictions", ["run_id"])
+                                        "written_at"), f"{out}/predictions", ["run_id"], large=True)
     written = sinks.read_predictions(spark, f"{out}/predictions")
     scored = seg.scored_cases(written, _valid_cases(spark, root, ("seg",), True))
     return seg.evaluate_case_predictions(scored, catalog.class_sets(read_table(spark, root, "dataset_files")))

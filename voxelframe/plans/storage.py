@@ -59,7 +59,7 @@ def validation_epoch_summary(spark: SparkSession, root: str, out: str | None = N
     vs = read_table(spark, root, "val_steps")
     summary = cut_lineage(validation.validation_epoch_summary(vs))
     sinks.write_partitions(summary, f"{out}/summary", ["run_id", "epoch"])
-    sinks.append_metrics(spark, validation.metric_rows(summary), f"{out}/metric_log")
+    sinks.append_metrics(spark, validation.metric_rows(summary), f"{out}/metric_log", ("val_loss", "mean_fg_dice", "dice"))
     sinks.write_table(validation.malformed_steps(vs), f"{out}/set_aside")
     cols = summary.columns
     return spark.read.schema(summary.schema).parquet(f"{out}/summary").select(*cols)
