@@ -27,7 +27,8 @@ from voxelframe.llm.parts import PartEncoder, gather
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PAIRS_REMEMBERED = 1 << 19
+_PAIRS_REMEMBERED = 1 << 21
+_TAILS_REMEMBERED = 1 << 18
 _TAIL = 4
 
 
@@ -48,7 +49,7 @@ class Vocabulary:
 
     def lengths(self, tail: bytes) -> list[int]:
         """Lengths of the tokens that may end a text whose last bytes are ``tail``, longest first."""
-        if len(self.ending) >= _PAIRS_REMEMBERED:
+        if len(self.ending) >= _TAILS_REMEMBERED:
             self.ending.clear()
         found = sorted(self.long_ends.get(tail, ()), reverse=True) + [n for n in range(len(tail), 0, -1) if tail[-n:] in self.usable]
         self.ending[tail] = found
@@ -177,7 +178,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary({base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t})
-        self.split, self.parts = Splitter(), PartEncoder(self._pieces, most=300_000)
+        self.split, self.parts = Splitter(), PartEncoder(self._pieces)
         tokens = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
         self.bytes, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
 
