@@ -21,10 +21,10 @@ def gather(table: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.
 
 
 class PartEncoder:
-    """Encodes each distinct part once and remembers it, with about ``most`` parts in memory."""
+    """Encodes each distinct part once and remembers it, with about ``most`` parts in memory; ``encode`` gets up to ``at_once`` of them."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_000_000):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_000_000, at_once: int = _PARTS_AT_ONCE):
+        self.encode, self.most, self.at_once, self.known = encode, most, at_once, {}
 
     def __call__(self, texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids end, and the ids of all of them; ``cut`` makes lists of parts of texts."""
@@ -43,8 +43,8 @@ class PartEncoder:
         if len(self.known) + len(new) > self.most:
             self.known.clear()
             new = names
-        for i in range(0, len(new), _PARTS_AT_ONCE):
-            some = new[i:i + _PARTS_AT_ONCE]
+        for i in range(0, len(new), self.at_once):
+            some = new[i:i + self.at_once]
             found = self.encode(some)
             ends = [4 * e for e in accumulate(map(len, found), initial=0)]
             ids = np.fromiter(chain.from_iterable(found), "<u4", ends[-1] // 4).tobytes()

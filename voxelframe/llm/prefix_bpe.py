@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -27,6 +28,8 @@ from voxelframe.llm.parts import PartEncoder, gather
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII alone, for which the standard library's expressions are faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 _PAIRS_REMEMBERED = 1 << 21
 _TAILS_REMEMBERED = 1 << 18
 _TAIL = 4
@@ -40,6 +43,8 @@ class Vocabulary:
         if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("the vocabulary needs every single byte")
         self.halves, self.follows, self.ending = {}, {}, {}
+        #: When a token's merge takes place; single bytes are there from the start.
+        self.made = {i: i if len(t) > 1 else -1 for i, t in self.tokens.items()}
         #: Tokens that merges lead to; others can only be a whole piece.
         self.usable = {t: i for t, i in ranks.items() if self.reachable(i)}
         self.long_ends = defaultdict(set)
@@ -55,17 +60,13 @@ class Vocabulary:
         self.ending[tail] = found
         return found
 
-    def _made(self, token: int) -> int:
-        """When a token's merge takes place; single bytes are there from the start."""
-        return token if len(self.tokens[token]) > 1 else -1
-
     def split(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; none for a single byte and for one that no merges lead to."""
         if token not in self.halves:
             t, found = self.tokens[token], None
             for i in range(len(t) - 1, 0, -1):
                 a, b = self.ranks.get(t[:i]), self.ranks.get(t[i:])
-                if a is not None and b is not None and max(self._made(a), self._made(b)) < token and self.reachable(a) and self.reachable(b) and self._stay(a, b, token):
+                if a is not None and b is not None and max(self.made[a], self.made[b]) < token and self.reachable(a) and self.reachable(b) and self._stay(a, b, token):
                     found = a, b
                     break
             self.halves[token] = found
@@ -80,15 +81,15 @@ class Vocabulary:
         This goes back in time. The two tokens at the border stood there until one of them was merged
         away; had their own merge a lower rank, it would have come first. Of equal merges the left one comes first.
         """
+        rank_of, tokens, made, halves = self.ranks.get, self.tokens, self.made, self.halves
         while True:
-            joined = self.ranks.get(self.tokens[a] + self.tokens[b])
+            joined = rank_of(tokens[a] + tokens[b])
             if joined is not None and joined < until:
                 return False
-            made_a, made_b = self._made(a), self._made(b)
-            if made_a > made_b:
-                until, a = a, self.split(a)[1]
-            elif made_b >= 0:
-                until, b = b + 1, self.split(b)[0]
+            if made[a] > made[b]:
+                until, a = a, (halves.get(a) or self.split(a))[1]
+            elif made[b] >= 0:
+                until, b = b + 1, (halves.get(b) or self.split(b))[0]
             else:
                 return True
 
@@ -134,10 +135,11 @@ class Piece:
         self.append(rest)
 
     def ids(self) -> list[int]:
-        out, end = [], len(self.data)
+        out, end, last, tokens = [], len(self.data), self.last, self.vocabulary.tokens
         while end:
-            out.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[out[-1]])
+            token = last[end - 1]
+            out.append(token)
+            end -= len(tokens[token])
         return out[::-1]
 
 
@@ -149,7 +151,7 @@ class Splitter:
     def __init__(self):
         ranks = {bytes([b]): b for b in range(256)} | {bytes([b]) + t: 256 + 3 * b + i for b in range(128, 256) for i, t in enumerate((b"a", b"1", b"!"))}
         self.library = tiktoken.Encoding("classes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pattern, self.seen, self.stand_ins = regex.compile(PATTERN), set(), {}
+        self.pattern, self.ascii, self.seen, self.stand_ins = regex.compile(PATTERN), re.compile(ASCII_PATTERN, re.ASCII), set(), {}
 
     def _learn(self, c: str) -> None:
         for stand_in, follower in (("é", "a"), ("½", "1"), ("§", "!")):
@@ -167,6 +169,8 @@ class Splitter:
         return text.translate(self.stand_ins) if self.stand_ins else text
 
     def __call__(self, text: str) -> list[str]:
+        if text.isascii():
+            return self.ascii.findall(text)
         as_split = self.classes(text)
         if as_split == text:
             return self.pattern.findall(text)
@@ -178,7 +182,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary({base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t})
-        self.split, self.parts = Splitter(), PartEncoder(self._pieces)
+        self.split, self.parts = Splitter(), PartEncoder(self._pieces, at_once=1 << 17)
         tokens = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
         self.bytes, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
 
@@ -188,8 +192,14 @@ class Encoder:
         for i in sorted(range(len(data)), key=data.__getitem__):
             whole = self.vocabulary.ranks.get(data[i])
             if whole is None:
-                shared = len(os.path.commonprefix([table.data, data[i]]))
-                table.replace(shared, len(table.data), data[i][shared:])
+                shared = 0
+                for x, y in zip(table.data, data[i]):
+                    if x != y:
+                        break
+                    shared += 1
+                del table.last[shared:]
+                table.data = data[i][:shared]
+                table.append(data[i][shared:])
             out[i] = table.ids() if whole is None else [whole]
         return out
 
