@@ -30,7 +30,7 @@ from voxelframe.llm.parts import PartEncoder, gather
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII alone, for which the standard library's expressions are faster.
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
-_PAIRS_REMEMBERED = 1 << 21
+_PAIRS_REMEMBERED = 1 << 20
 _TAILS_REMEMBERED = 1 << 18
 _TAIL = 4
 
@@ -95,11 +95,11 @@ class Vocabulary:
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether the bytes of ``a`` and ``b`` together are encoded as these two tokens."""
-        known = self.follows.get((a, b))
+        known = self.follows.get(a << 32 | b)
         if known is None:
             if len(self.follows) >= _PAIRS_REMEMBERED:
                 self.follows.clear()
-            known = self.follows[a, b] = self._stay(a, b, sys.maxsize)
+            known = self.follows[a << 32 | b] = self._stay(a, b, sys.maxsize)
         return known
 
 
@@ -122,7 +122,7 @@ class Piece:
                 if token is not None:
                     if not start:
                         break
-                    fits = follows((last[start - 1], token))
+                    fits = follows(last[start - 1] << 32 | token)
                     if fits or fits is None and v.may_follow(last[start - 1], token):
                         break
             last.append(token)
@@ -182,7 +182,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary({base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines()) if t})
-        self.split, self.parts = Splitter(), PartEncoder(self._pieces, at_once=1 << 17)
+        self.split, self.parts = Splitter(), PartEncoder(self._pieces, most=600_000, at_once=1 << 16)
         tokens = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
         self.bytes, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
 
