@@ -1,5 +1,7 @@
 """Mini-batch training against a plain replay of its steps, and runs that go on from their checkpoint."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -95,3 +97,20 @@ def test_checkpoints_follow_the_policy(spark):
     plans = spark.createDataFrame([(1, 5, 2, False, 0.9), (2, 5, 2, True, None), (3, 9, 2, False, None)], "run_id long, num_epochs int, save_every int, disabled boolean, best_ema double")
     got = {(r.run_id, r.tag): r.epoch for r in training.saved_tags(history, plans).collect()}
     assert got == {(1, "checkpoint_final"): 4, (3, "checkpoint_latest"): 3, (3, "checkpoint_best"): 4}
+
+
+def test_fine_tuning_starts_from_saved_weights(spark, data_dir, scratch):
+    # the given runs, made to ask for a pretrained checkpoint for the test
+    source = data_dir / "sf0.001"
+    root = Path(scratch) / "root"
+    root.mkdir()
+    for name in ("cases", "dataset_files", "model_state"):
+        (root / f"{name}.parquet").symlink_to(source / f"{name}.parquet")
+    runs = read_table(spark, str(source), "runs").withColumns({"pretrained_tag": F.lit("checkpoint_best"), "continue_training": F.lit(False), "validation_only": F.lit(False)})
+    runs.write.parquet(str(root / "runs.parquet"))
+    history = modelling.finetune_from_pretrained(spark, str(root), 1, 3, out=f"{scratch}/tuned").collect()
+    assert history and {r.epoch for r in history} == {0}
+    saved = {(r.run_id, r.param_id): r.weight for r in read_table(spark, str(source), "model_state").where("tag = 'checkpoint_best'").collect()}
+    tuned = spark.read.parquet(f"{scratch}/tuned/checkpoints").where("tag = 'checkpoint_final'").collect()
+    own = [r for r in tuned if (r.run_id, r.param_id) in saved]
+    assert own and all(r.step == 3 and abs(r.weight - saved[r.run_id, r.param_id]) < 1e-4 for r in own)
