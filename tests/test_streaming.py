@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from compare import compare
+from compare import compare, duck
+from voxelframe import reference_sql
 from voxelframe.operators import checkpoints, steps, validation
 from voxelframe.sources.tables import read_stream, read_table
 from voxelframe.streaming import changelog, jobs
@@ -76,3 +77,34 @@ def test_live_monitor_equals_batch_prefix(spark, data_dir, scratch):
     want = batch.join(logged, ["run_id", "epoch"]).join(first_gap, "run_id", "left").where(
         F.col("gap").isNull() | (F.col("epoch") < F.col("gap"))).select("run_id", "epoch", "ema", "is_best", "tags")
     assert compare(got.collect(), got.columns, want.columns, want.collect()) is None
+
+
+def test_stalls_are_alerted_once_whatever_the_order_of_arrival(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    _split(spark, root, "epoch_metrics", scratch)
+    for _ in range(2):
+        stream = read_stream(spark, f"{scratch}/in", "epoch_metrics", max_files_per_trigger=1)
+        jobs.track_stalled_epochs(stream, f"{scratch}/out", compact_every=2)
+    got = jobs.stalled_epochs(spark, f"{scratch}/out")
+    cols, rows = duck(root, reference_sql.load("stream_stalled_epochs"))
+    assert rows and compare(got.collect(), got.columns, cols, rows) is None
+    changes = spark.read.parquet(f"{scratch}/out/alerts").drop("batch_id")
+    assert changes.count() == changes.distinct().count()
+
+
+def test_compaction_keeps_the_latest_rows_and_survives_a_crash(spark, scratch):
+    log = f"{scratch}/log"
+    write = lambda n, rows: changelog.write_batch(spark.createDataFrame(rows, "k int, v int"), log, n)
+    read = lambda: {(r.k, r.v) for r in changelog.latest(spark, log, ["k"]).collect()}
+    for n, rows in enumerate([[(1, 10), (None, 5)], [(1, 11), (2, 20)], [(2, 21)]]):
+        write(n, rows)
+    assert changelog.compact(spark, log, ["k"]) == 1 and read() == {(1, 11), (None, 5), (2, 21)}
+    assert changelog.compact(spark, log, ["k"]) is None
+    write(2, [(2, 21)])  # a restarted query writes its last batch again
+    write(3, [(1, 12), (3, None)])
+    os.makedirs(f"{log}-snapshots/upto=2")  # a compaction that never ended
+    assert read() == {(1, 12), (None, 5), (2, 21), (3, None)}
+    assert changelog.compact(spark, log, ["k"]) == 2 and read() == {(1, 12), (None, 5), (2, 21), (3, None)}
+    files = changelog.latest(spark, log, ["k"]).inputFiles()
+    old = changelog.replaced(spark, log)
+    assert len(old) == 4 and not any(f"{o.removeprefix('file:')}/" in f for o in old for f in files)

@@ -61,3 +61,10 @@ def live_epoch_monitor(spark: SparkSession, root: str, out: str | None = None, d
     runs = read_table(spark, root, "runs")
     jobs.run(jobs.monitor_updates(read_stream(spark, root, "epoch_metrics"), runs, decay), out, "append")
     return jobs.final(spark, out, ["run_id", "epoch"]).select("run_id", "epoch", "ema", "is_best", "tags")
+
+
+def stream_stalled_epochs(spark: SparkSession, root: str, out: str | None = None, patience_seconds: int = 600) -> DataFrame:
+    """Epochs whose missing summary held up the live monitoring of their run, with when it came."""
+    out = out or new_output_path(spark, "stream_stalled_epochs")
+    jobs.track_stalled_epochs(read_stream(spark, root, "epoch_metrics"), out, patience_seconds)
+    return jobs.stalled_epochs(spark, out)

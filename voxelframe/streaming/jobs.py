@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voxelframe.functions import is_finite
-from voxelframe.operators import validation
+from voxelframe.operators import history, validation
 from voxelframe.operators.checkpoints import FINAL, LATEST
 from voxelframe.operators.steps import STEP_KEYS
 from voxelframe.sources import cases as cs
@@ -173,6 +173,44 @@ def monitor_updates(epoch_metrics: DataFrame, runs: DataFrame, decay: float = 0.
         _monitor(decay), MONITOR_OUT, MONITOR_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+# ---- stalled epochs --------------------------------------------------------------------------
+
+EPOCH_KEYS = ["run_id", "epoch"]
+
+
+def epoch_summary_updates(epoch_metrics: DataFrame) -> DataFrame:
+    """Streaming: per run and epoch when its mean Dice was first logged."""
+    return epoch_metrics.where(F.col("metric") == "mean_fg_dice").groupBy(*EPOCH_KEYS).agg(F.min("logged_at").alias("logged_at"))
+
+
+def track_stalled_epochs(epoch_metrics: DataFrame, out: str, patience_seconds: int = 600, compact_every: int = 50) -> None:
+    """Streaming: keep one alert for each epoch whose missing summary holds up its run, as ``history.stalled_epochs`` defines it.
+
+    After every batch, alerts that are new, resolved or changed by late rows are appended to the log
+    ``<out>/alerts``, and those that late rows disprove are withdrawn there. A replayed batch writes its own
+    changes again, so nothing is raised twice. Both logs are compacted every ``compact_every`` batches."""
+    log, alerts = f"{out}/log", f"{out}/alerts"
+
+    def raise_alerts(spark: SparkSession, batch_id: int) -> None:
+        now = history.stalled_epochs(changelog.latest(spark, log, EPOCH_KEYS), patience_seconds).withColumn("withdrawn", F.lit(False))
+        before = changelog.latest(spark, alerts, EPOCH_KEYS, before=batch_id)
+        if before is not None:
+            gone = before.where(~F.col("withdrawn")).join(now, EPOCH_KEYS, "left_anti").withColumn("withdrawn", F.lit(True))
+            same = [now[c].eqNullSafe(before[c]) for c in now.columns]
+            now = now.join(before, same, "left_anti").unionByName(gone)
+        changelog.write_batch(now, alerts, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, log, EPOCH_KEYS)
+            changelog.compact(spark, alerts, EPOCH_KEYS)
+
+    changelog.run_to_end(epoch_summary_updates(epoch_metrics), log, f"{out}/checkpoint", then=raise_alerts)
+
+
+def stalled_epochs(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that stand, resolved ones included."""
+    return changelog.latest(spark, f"{out}/alerts", EPOCH_KEYS).where(~F.col("withdrawn")).select(*EPOCH_KEYS, "overtaken_at", "resolved_at")
+
+
 def run(stream: DataFrame, out: str, output_mode: str = "update") -> None:
     """Run ``stream`` to the end of the available input, checkpointing under ``out``."""
     changelog.run_to_end(stream, f"{out}/log", f"{out}/checkpoint", output_mode)
