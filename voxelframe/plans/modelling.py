@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.operators import checkpoints, history, model, sampling, training, validation
+from voxelframe.operators import checkpoints, history, model, sampling, tiling, training, validation
 from voxelframe.operators import segmentation as seg
 from voxelframe.plans import launch
 from voxelframe.session import cut_lineage, new_output_path
@@ -123,6 +123,15 @@ def stitch_tiles(spark: SparkSession, root: str, tag: str = "checkpoint_final")
     return model.stitch_tiles(model.attach_cases(ms, plans, _valid_cases(spark, root, ("image",), False)))
 
 
+def stitch_case_blocks(spark: SparkSession, root: str, tag: str = "checkpoint_final", block: tuple[int, int, int] = (16, 16, 16)) -> DataFrame:
+    """Tiled inference like ``stitch_tiles``, for cases too large for one row: each is cut into blocks and merged block by block."""
+    ms = model.model_vectors(read_table(spark, root, "model_state").where(F.col("tag") == tag))
+    models = ms.join(_tiling_plans(spark, root).select("run_id", "dataset_id", "C", "K", "patch_size"), "run_id")
+    cases = _valid_cases(spark, root, (), False)
+    blocks = cs.case_blocks(_valid_cases(spark, root, ("image",), False).withColumn("seg", F.lit(None).cast("array<int>")), block)
+    return tiling.stitch_blocks(blocks, cases, models)
+
+
 def _zeros(plans: DataFrame) -> DataFrame:
     """Fresh states: zero weights and moments at step 0, before epoch 0."""
     zeros = F.array_repeat(F.lit(0.0), ((F.col("C") + 1) * (F.col("K") + 1)).cast("int"))
