@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.operators import ensemble, lesions
+from voxelframe.operators import ensemble, fingerprint, lesions
 from voxelframe.operators import segmentation as seg
 from voxelframe.sources import cases as cs
 from voxelframe.sources import catalog
@@ -100,3 +100,7 @@ def lesion_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def find_best_ensemble(spark: SparkSession, root: str) -> DataFrame:
     return ensemble.find_best_ensemble(_scored(spark, root, with_probs=True), read_table(spark, root, "runs"), _class_sets(spark, root))
+
+
+def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    return fingerprint.dataset_fingerprint(_valid(spark, root, ("image", "seg"), labelled=True, dedup=False))
