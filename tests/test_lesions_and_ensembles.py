@@ -131,3 +131,22 @@ def test_ensembles_average_softmax_volumes(spark, block):
     assert got.keys() == want.keys()
     for k, (n, d, best) in want.items():
         assert got[k][0] == n and np.isclose(got[k][1], d) and (best is None and got[k][2] is None or np.isclose(got[k][2], best))
+
+
+def test_new_cases_get_the_mean_of_all_fitting_models(spark):
+    # made-up models of one channel and one foreground label: two fit, one lacks a weight, one is not finite, one has no dataset
+    weights = {1: [0.5, -1.0, 0.0, 2.0], 2: [0.0, 0.0, -1.0, 1.0], 3: [1.0, 1.0, 1.0], 4: [0.0, float("nan"), 0.0, 0.0], 5: [0.0] * 4}
+    state = spark.createDataFrame([(r, i, w) for r, ws in weights.items() for i, w in enumerate(ws)] + [(1, 0, 0.5)], "run_id long, param_id int, weight double")
+    datasets = spark.createDataFrame([(r, 7, 1, 1) for r in range(1, 5)], "run_id long, dataset_id int, C int, K int")
+    models = ensemble.finished_models(state, datasets)
+    assert {r.run_id: r.reason for r in models.collect()} == {1: None, 2: None, 3: "weights_do_not_fit", 4: "weights_not_finite", 5: "unknown_dataset"}
+    x = [-2.0, 0.25, 3.0, float("nan"), float("inf")]
+    cases = spark.createDataFrame([(1, 7, 5, x), (2, 7, 1, [float("nan")]), (3, 8, 1, [1.0])], "case_id long, dataset_id int, n_voxels long, image array<float>")
+    got = {r.case_id: r for r in ensemble.label_new_cases(cases, models.where("reason IS NULL")).collect()}
+    p = np.zeros((2, 3))
+    for b0, a0, b1, a1 in (weights[1], weights[2]):
+        e = np.exp([[b0 + a0 * v for v in x[:3]], [b1 + a1 * v for v in x[:3]]])
+        p += e / e.sum(axis=0) / 2
+    assert set(got) == {1, 2} and got[1].models == 2 and got[1].pred == [*p.argmax(axis=0), 0, 0]
+    assert abs(got[1].uncertainty + (p * np.log(p)).sum(axis=0).mean()) < 1e-12
+    assert (got[2].pred, got[2].uncertainty) == ([0], None)

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.operators import checkpoints, history, model, sampling, tiling, training, validation
+from voxelframe.operators import checkpoints, ensemble, history, model, sampling, tiling, training, validation
 from voxelframe.operators import segmentation as seg
 from voxelframe.plans import launch
 from voxelframe.session import cut_lineage, new_output_path
@@ -107,6 +107,19 @@ def predict_with_checkpoint(spark: SparkSession, root: str, tag: str = "checkpoi
     return model.predict(ms, _model_dataset(spark, root), _valid_cases(spark, root, ("image",), False))
 
 
+def label_new_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted labels and uncertainty of every case without labels, from all finished models of its dataset.
+
+    The result is written under ``out``, where ``left_out`` lists finished models that can't predict, with the reason."""
+    out = out or new_output_path(spark, "new_labels")
+    final = read_table(spark, root, "model_state").where(F.col("tag") == "checkpoint_final")
+    models = cut_lineage(ensemble.finished_models(final, _model_dataset(spark, root)))
+    sinks.write_table(models.where(F.col("reason").isNotNull()).select("run_id", "reason"), f"{out}/left_out")
+    new = cs.valid_cases(read_table(spark, root, "cases").where(F.col("seg").isNull()), read_table(spark, root, "dataset_files"), ("image",))
+    sinks.write_table(ensemble.label_new_cases(new, models.where(F.col("reason").isNull())), f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
+
+
 def _tiling_plans(spark, root) -> DataFrame:
     return _run_plans(spark, root).where(F.size("problems") == 0)
 
