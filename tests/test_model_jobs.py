@@ -1,9 +1,10 @@
 """Brute-force checks of the tiled inference, augmentation, quarantine and training jobs."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from voxelframe.operators import sampling, segmentation
+from voxelframe.operators import model, sampling, segmentation
 from voxelframe.plans import evaluation, modelling, storage
 from voxelframe.sources.tables import read_table
 
@@ -108,3 +109,21 @@ def test_cross_validation_trains_every_fold(spark, data_dir):
     for r in cv:
         per.setdefault((r.dataset_id, r.configuration), set()).add(r.fold)
     assert per and all(f == {0, 1, 2, 3, 4} for f in per.values())
+
+
+def test_stitching_hands_on_volumes_before_it_makes_more():
+    dims, n_models = (64, 64, 64), 20
+    row = {"case_id": 1, "C": 1, "K": 1, "z": 64, "y": 64, "x": 64, "image": np.linspace(-1, 1, 64 ** 3).tolist(), "patch_size": list(dims),
+           "origins": [[0, 0, 0]], "models": [{"run_id": r, "tag": "t", "w": [0.0, 0.0, r - 9.5, 1.0]} for r in range(n_models)]}
+    made = []
+
+    def volumes():
+        for v in model._stitch(iter([pa.RecordBatch.from_pylist([row])]), 0.125):
+            made.append(v[0])
+            yield v
+
+    got = []
+    for batch in model._volume_batches(volumes()):
+        got += batch.column("run_id").to_pylist()
+        assert batch.num_rows <= 8 and made == got
+    assert got == list(range(n_models))
