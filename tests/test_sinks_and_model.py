@@ -128,3 +128,11 @@ def test_sampling_independent_of_partitioning(spark, data_dir):
     ra, rb = a.collect(), b.collect()
     assert ra == rb and len(ra) == (2 + 1) * 5 * 2
     assert all((r.run_id == 1) == (r.case_id < 100) for r in ra)
+
+
+def test_tiles_are_listed_by_more_tasks_for_more_pairs(spark):
+    cases = spark.createDataFrame([(i, 1, 8, 8, 12) for i in range(100)], "case_id bigint, dataset_id int, z int, y int, x int")
+    plans = spark.createDataFrame([(r, 1, [8, 8, 8]) for r in range(10)], "run_id bigint, dataset_id int, patch_size array<int>")
+    tiles = model.sliding_window_tiles(cases, plans, pairs_a_task=20).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(r.run_id, r.case_id, *r.origin) for r in tiles}) == len(tiles) == 2000
+    assert len({r.task for r in tiles}) > 20
