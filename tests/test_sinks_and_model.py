@@ -1,6 +1,8 @@
 """Idempotent sinks, the per-voxel model against NumPy, and sampling properties. Rows built
 inside a test (cases, weights, optimizer state, runs) are made up for the test."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -136,3 +138,12 @@ def test_tiles_are_listed_by_more_tasks_for_more_pairs(spark):
     tiles = model.sliding_window_tiles(cases, plans, pairs_a_task=20).withColumn("task", F.spark_partition_id()).collect()
     assert len({(r.run_id, r.case_id, *r.origin) for r in tiles}) == len(tiles) == 2000
     assert len({r.task for r in tiles}) > 20
+
+
+def test_recomputed_epochs_replace_theirs_alone(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "run_id bigint, epoch int, value double")
+    sinks.write_epochs(rows((1, 0, 0.1), (1, 1, 0.2), (2, 0, 0.3)), f"{scratch}/t")
+    sinks.write_epochs(rows((1, 1, 0.5), (1, 2, 0.6)), f"{scratch}/t")
+    got = spark.read.parquet(f"{scratch}/t").select("run_id", "epoch", "value").collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 0.1), (1, 1, 0.5), (1, 2, 0.6), (2, 0, 0.3)]
+    assert len(list(Path(f"{scratch}/t").glob("run_id=*"))) == 2 and not list(Path(f"{scratch}/t").glob("run_id=*/epoch=*"))

@@ -53,12 +53,12 @@ def block_case_volumes(spark: SparkSession, root: str, block: tuple[int, int, in
 
 def validation_epoch_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pool validation step counts per run and epoch into pseudo Dice and validation loss; set
-    aside malformed step rows with a reason; write the summary, and its values as rows of the metric
-    log, partitioned by run and epoch, so that a recomputed epoch replaces its earlier result alone."""
+    aside malformed step rows with a reason; write the summary, partitioned by run, and its values as rows
+    of the metric log, partitioned by run and epoch. A recomputed epoch replaces its earlier result alone."""
     out = out or new_output_path(spark, "validation_summary")
     vs = read_table(spark, root, "val_steps")
     summary = cut_lineage(validation.validation_epoch_summary(vs))
-    sinks.write_partitions(summary, f"{out}/summary", ["run_id", "epoch"])
+    sinks.write_epochs(summary, f"{out}/summary")
     sinks.append_metrics(spark, validation.metric_rows(summary), f"{out}/metric_log", ("val_loss", "mean_fg_dice", "dice"))
     sinks.write_table(validation.malformed_steps(vs), f"{out}/set_aside")
     cols = summary.columns
