@@ -147,3 +147,11 @@ def test_recomputed_epochs_replace_theirs_alone(spark, scratch):
     got = spark.read.parquet(f"{scratch}/t").select("run_id", "epoch", "value").collect()
     assert sorted(map(tuple, got)) == [(1, 0, 0.1), (1, 1, 0.5), (1, 2, 0.6), (2, 0, 0.3)]
     assert len(list(Path(f"{scratch}/t").glob("run_id=*"))) == 2 and not list(Path(f"{scratch}/t").glob("run_id=*/epoch=*"))
+
+
+def test_a_new_voxel_table_has_more_folders_for_larger_cases(spark, monkeypatch):
+    cases = spark.createDataFrame([(i % 40, [0.5] * 100) for i in range(60)], "case_id bigint, image array<float>")
+    monkeypatch.setattr(sinks, "VALUES_A_BUCKET", 200)
+    got = sinks.bucket_cases(cases).select("case_id", "case_bucket", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.case_id for r in got) == list(range(40))
+    assert len({r.case_bucket for r in got}) > 8 and len({(r.case_bucket, r.task) for r in got}) == len({r.task for r in got})
