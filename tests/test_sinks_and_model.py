@@ -4,6 +4,7 @@ inside a test (cases, weights, optimizer state, runs) are made up for the test."
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from compare import compare
@@ -155,3 +156,11 @@ def test_a_new_voxel_table_has_more_folders_for_larger_cases(spark, monkeypatch)
     got = sinks.bucket_cases(cases).select("case_id", "case_bucket", F.spark_partition_id().alias("task")).collect()
     assert sorted(r.case_id for r in got) == list(range(40))
     assert len({r.case_bucket for r in got}) > 8 and len({(r.case_bucket, r.task) for r in got}) == len({r.task for r in got})
+
+
+def test_a_task_returns_one_gradient_sum_for_all_its_cases():
+    case = {"dataset_id": 1, "list": 0, "C": 1, "K": 1, "n_voxels": 3, "image": [0.5, float("nan"), -1.0], "seg": [1, 0, 0],
+            "models": [{"run_id": r, "tag": "t", "w": [0.0, 0.0, 0.0, 0.0]} for r in (1, 2)]}
+    rows = [r for b in model._grad_partials(iter([pa.RecordBatch.from_pylist([case] * 5)] * 2)) for r in b.to_pylist()]
+    assert [(r["run_id"], r["param_id"]) for r in rows] == [(m, p) for m in (1, 2) for p in range(4)]
+    assert np.allclose([r["gsum"] for r in rows[:4]], [0.0, 7.5, 0.0, -7.5]) and rows[0]["n"] == 20 and np.isclose(rows[0]["loss_sum"], 20 * np.log(2))
