@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from voxelframe.operators import tiling
 from voxelframe.plans import modelling, storage
 from voxelframe.sources import cases as cs
 from voxelframe.sources import sinks
@@ -50,3 +51,14 @@ def test_tiles_stitched_block_by_block_equal_whole_cases(spark, data_dir, block)
         assert np.allclose(probs[k].ravel(), r.probs, rtol=0, atol=1e-12)
         sure = np.diff(np.sort(probs[k], axis=0)[-2:], axis=0)[0].ravel() > 1e-12  # sums in another order may break exact ties otherwise
         assert (pred[k].ravel() == np.array(r.pred))[sure].all() and pred[k].min() >= 0
+
+
+def test_blocks_are_stitched_where_they_lie(spark):
+    block = "1L AS case_id, array(0, 0, 2) AS origin, array(2, 2, 2) AS size, array(0.0F, 1.0F, 2.0F, 3.0F, 4.0F, 5.0F, 6.0F, float('nan')) AS image, 2 AS z, 2 AS y, 4 AS x"
+    models = "1 AS C, 1 AS K, array(2, 2, 3) AS patch_size, array(named_struct('run_id', 7L, 'w', array(0D, 0D, -2.5D, 1D)), named_struct('run_id', 8L, 'w', array(0D))) AS models"
+    stitched = tiling.stitch_blocks(spark.sql(f"SELECT {block}, {models}"))
+    assert "Exchange" not in stitched._jdf.queryExecution().executedPlan().toString()
+    [row] = stitched.collect()
+    x = np.arange(7.0)
+    assert (row.run_id, row.case_id, row.origin, row.size, row.pred) == (7, 1, [0, 0, 2], [2, 2, 2], [0, 0, 0, 1, 1, 1, 1, 0])
+    assert np.allclose(row.probs, np.r_[1 / (1 + np.exp(x - 2.5)), 0, 1 / (1 + np.exp(2.5 - x)), 0], rtol=0, atol=1e-12)
