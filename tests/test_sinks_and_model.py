@@ -12,6 +12,8 @@ from voxelframe.operators import model, sampling, steps
 from voxelframe.sources import sinks
 from voxelframe.sources.tables import read_table
 
+BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+
 
 def test_metric_log_is_idempotent(spark, data_dir, scratch):
     em = read_table(spark, str(data_dir / "odd"), "epoch_metrics")
@@ -164,3 +166,18 @@ def test_a_task_returns_one_gradient_sum_for_all_its_cases():
     rows = [r for b in model._grad_partials(iter([pa.RecordBatch.from_pylist([case] * 5)] * 2)) for r in b.to_pylist()]
     assert [(r["run_id"], r["param_id"]) for r in rows] == [(m, p) for m in (1, 2) for p in range(4)]
     assert np.allclose([r["gsum"] for r in rows[:4]], [0.0, 7.5, 0.0, -7.5]) and rows[0]["n"] == 20 and np.isclose(rows[0]["loss_sum"], 20 * np.log(2))
+
+
+def test_volumes_are_read_a_few_at_a_time(spark, scratch):
+    rows = spark.range(200, numPartitions=1).selectExpr("id AS case_id", "array_repeat(CAST(1 AS FLOAT), 8) AS image")
+    rows.write.parquet(f"{scratch}/cases.parquet")
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        spark.conf.set(BATCH_ROWS, 4096)
+        cases = read_table(spark, scratch, "cases").select("case_id", "image")
+        assert cases.count() == 200 and int(spark.conf.get(BATCH_ROWS)) <= 32
+        spark.conf.set(BATCH_ROWS, 8)
+        read_table(spark, scratch, "cases")
+        assert int(spark.conf.get(BATCH_ROWS)) == 8  # a smaller setting is the user's choice
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
