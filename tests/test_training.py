@@ -58,6 +58,39 @@ def test_training_equals_a_replay_of_its_steps(spark, monkeypatch):
         assert np.allclose(r.w, w) and np.allclose(r.m, m) and np.allclose(r.v, v) and r.step == step and np.isclose(r.train_loss, loss)
 
 
+def test_epochs_are_validated_by_one_pass_over_their_cases(spark, monkeypatch, scratch):
+    score = training._score
+
+    def counted(batches):
+        for b in batches:
+            for case in b.column("fold_group").to_pylist():
+                with open(f"{scratch}/scored", "a") as f:
+                    f.write(f"{case}\n")
+            yield from score(iter([b]))
+
+    monkeypatch.setattr(training, "_score", counted)
+    rng = np.random.default_rng(3)
+    image, seg = rng.normal(size=(20, 2, 30)).astype(np.float32), rng.integers(0, 3, (20, 30))
+    image[0, 0, 0] = np.nan
+    cases = spark.createDataFrame([(i, 1, x.ravel().tolist(), y.tolist()) for i, (x, y) in enumerate(zip(image, seg))],
+                                  "case_id long, dataset_id int, image array<float>, seg array<int>")
+    w = {e: rng.normal(size=9) for e in (4, 5)}
+    epochs = spark.createDataFrame([(7, e, x.tolist()) for e, x in w.items()], "run_id long, epoch int, w array<double>")
+    plans = spark.createDataFrame([(7, 1, "2")], "run_id long, dataset_id int, fold string")
+    classes = spark.createDataFrame([(1, 1, [1, 2]), (1, 2, [2])], "dataset_id int, class_id int, labels array<int>")
+    got = {r.epoch: r for r in training.validate_epochs(epochs, plans, cases, classes).collect()}
+    group = {r.case_id: r.g for r in cases.select("case_id", sampling.fold_of("case_id").alias("g")).collect()}
+    held_out = [i for i, g in group.items() if g == 2]
+    assert held_out and Path(scratch, "scored").read_text().split() == ["2"] * len(held_out)
+    x, y = image[held_out].astype(float).swapaxes(0, 1).reshape(2, -1), seg[held_out].ravel()
+    ok = ~np.isnan(x).any(axis=0)
+    for e, r in got.items():
+        p = training.softmax(w[e].reshape(3, 3), np.where(ok, x, 0.0))
+        pred = np.where(ok, p.argmax(axis=0), 0)
+        dice = [2 * (np.isin(y, c) & np.isin(pred, c)).sum() / (np.isin(y, c).sum() + np.isin(pred, c).sum()) for c in ([1, 2], [2])]
+        assert np.allclose(r.dice, dice) and np.isclose(r.val_loss, -np.log(p[y, np.arange(y.size)])[ok].mean())
+
+
 def test_patch_voxels_are_those_of_extracted_patches(spark, data_dir):
     root = str(data_dir / "sf0.001")
     draws = modelling.sample_batches(spark, root, steps=3, batch_size=2, seed=5)
